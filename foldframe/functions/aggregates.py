@@ -11,9 +11,6 @@ hot group from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Kinds of feature values: 64-bit integers, doubles, booleans and text.
 LONG, DOUBLE, BOOL, STRING = "long", "double", "bool", "string"
 
@@ -33,8 +30,9 @@ def kind_of(data_type) -> str:
     raise TypeError(f"unsupported feature type {data_type}")
 
 
-def as_number(c: Column, kind: str) -> Column:
-    return c.cast("double") if kind == BOOL else c
+def as_number(c: str, kind: str) -> str:
+    """SQL for the numeric value of ``c`` (booleans read as 1 and 0)."""
+    return f"CAST({c} AS DOUBLE)" if kind == BOOL else c
 
 
 def output_kind(fn: str, kind: str) -> str:
@@ -51,26 +49,26 @@ def output_kind(fn: str, kind: str) -> str:
     raise ValueError(f"unknown aggregate {fn!r}")
 
 
-def aggregate(fn: str, c: Column, kind: str) -> Column:
-    """The Spark aggregate for ``fn`` over values ``c`` of the given kind (not ``median``)."""
+def aggregate(fn: str, c: str, kind: str) -> str:
+    """SQL for the aggregate ``fn`` over the SQL expression ``c`` of the given kind."""
     if fn == "min":
-        return F.min(c)
+        return f"min({c})"
     if fn == "max":
-        return F.max(c)
+        return f"max({c})"
     if fn == "size":
-        return F.count(F.lit(1))
+        return "count(1)"
     if fn == "sum":
         if kind == BOOL:
-            return F.count_if(c)
-        zero = F.lit(0.0) if kind == DOUBLE else F.lit(0).cast("bigint")
-        return F.coalesce(F.sum(c), zero)
+            return f"count_if({c})"
+        zero = "CAST(0 AS DOUBLE)" if kind == DOUBLE else "CAST(0 AS BIGINT)"
+        return f"coalesce(sum({c}), {zero})"
     if fn == "mean":
-        return F.avg(as_number(c, kind))
+        return f"avg(CAST({c} AS DOUBLE))"
     if fn == "nunique":
-        return F.count_distinct(c)
+        return f"count(DISTINCT {c})"
     if fn == "any":
-        truth = c if kind == BOOL else (c != 0)
-        return F.coalesce(F.bool_or(truth), F.lit(False))
+        truth = c if kind == BOOL else f"({c} != 0)"
+        return f"coalesce(bool_or({truth}), false)"
     if fn == "median":
-        return F.median(as_number(c, kind))
+        return f"median(CAST({c} AS DOUBLE))"
     raise ValueError(f"unknown aggregate {fn!r}")

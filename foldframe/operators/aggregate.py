@@ -84,9 +84,9 @@ def group_aggregate(
             out = Feature(agg_name(feat.name, fn), internal_name(), output_kind(fn, feat.kind), fn)
             feats.append(out)
             if fn == "median":
-                medians.append((out.col, as_number(feat.ref(), feat.kind)))
+                medians.append((out.col, as_number(feat.sql, feat.kind)))
             else:
-                aggs.append(aggregate(fn, feat.ref(), feat.kind).alias(out.col))
+                aggs.append(f"{aggregate(fn, feat.sql, feat.kind)} AS {out.sql}")
     rows = frame.df.where(F.col(key).isNotNull())
     df = aggregate_with_medians(rows, key, aggs, medians, hot_threshold=hot_threshold)
     return Frame(df, [key], feats)

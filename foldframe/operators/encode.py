@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from foldframe.functions.aggregates import BOOL, STRING
 from foldframe.functions.naming import dummy_name, internal_name
+from foldframe.functions.sqltext import ident, select_sql, string_literal
 from foldframe.operators.frame import Feature, Frame
 
 DEFAULT_MAX_LEVELS = 10_000
@@ -35,17 +35,14 @@ def fit_vocabulary(df: DataFrame, columns: list[str], max_levels: int = DEFAULT_
     """Learn every column's distinct values in one job; fail above ``max_levels`` per column."""
     if not columns:
         return Vocabulary({})
-    pairs = (
-        df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
-        .unpivot([], [f"c{i}" for i in range(len(columns))], "column", "level")
-        .where(F.col("level").isNotNull())
-        .distinct()
-    )
+    pairs = ", ".join(f"{i}, {ident(c)}" for i, c in enumerate(columns))
+    long = select_sql(df, [f"stack({len(columns)}, {pairs}) AS (i, level)"])
+    distinct = long.where("level IS NOT NULL").distinct()
     cap = max_levels * len(columns) + 1
-    rows = pairs.limit(cap).collect()
+    rows = distinct.limit(cap).collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for row in rows:
-        levels[columns[int(row["column"][1:])]].append(row["level"])
+        levels[columns[int(row["i"])]].append(row["level"])
     for c, vals in levels.items():
         if len(vals) > max_levels:
             raise ValueError(f"column {c!r} has more than {max_levels} distinct values; pass a vocabulary")
@@ -59,10 +56,11 @@ def string_features(frame: Frame) -> list[str]:
     return [f.name for f in frame.features if f.kind == STRING]
 
 
-def dummy_expressions(c: Column, name: str, levels: list[str], with_nan: bool) -> list[tuple[str, Column]]:
-    out = [(dummy_name(name, v), c.eqNullSafe(F.lit(v))) for v in levels]
+def dummy_expressions(c: str, name: str, levels: list[str], with_nan: bool) -> list[tuple[str, str]]:
+    """(public name, SQL) for each dummy of the text expression ``c``."""
+    out = [(dummy_name(name, v), f"({c} <=> {string_literal(v)})") for v in levels]
     if with_nan:
-        out.append((dummy_name(name, None), c.isNull()))
+        out.append((dummy_name(name, None), f"({c} IS NULL)"))
     return out
 
 
@@ -74,29 +72,28 @@ def one_hot(frame: Frame, vocab: Vocabulary | None = None, with_nan: bool = True
     """
     columns = string_features(frame) if columns is None else columns
     if vocab is None:
-        vocab = fit_vocabulary(frame.to_df(), columns)
+        vocab = fit_vocabulary(frame.df, [frame.feature(c).col for c in columns])
+        vocab = Vocabulary({c: vocab.levels[frame.feature(c).col] for c in columns})
     encode = set(columns)
     kept = [f for f in frame.features if f.name not in encode]
-    exprs: list[Column] = [F.col(k) for k in frame.keys] + [f.ref() for f in kept]
+    extra: dict[str, str] = {}
     feats = list(kept)
     for name in columns:
         src = frame.feature(name)
-        for dname, expr in dummy_expressions(src.ref(), name, vocab.levels.get(name, []), with_nan):
+        for dname, sql in dummy_expressions(src.sql, name, vocab.levels.get(name, []), with_nan):
             feat = Feature(dname, internal_name(), BOOL, "dummy")
             feats.append(feat)
-            exprs.append(expr.alias(feat.col))
-    return Frame(frame.df.select(*exprs), frame.keys, feats)
-
-
-def unseen_count(frame: Frame, vocab: Vocabulary) -> Column:
-    """Number of a row's text columns holding a value the vocabulary does not know."""
-    terms = [
-        (frame.feature(c).ref().isNotNull() & ~frame.feature(c).ref().isin(vocab.levels[c])).cast("bigint")
-        if vocab.levels[c]
-        else frame.feature(c).ref().isNotNull().cast("bigint")
-        for c in vocab.columns()
-    ]
-    total = F.lit(0).cast("bigint")
-    for t in terms:
-        total = total + t
-    return total
+            extra[feat.col] = sql
+    out = frame.project(kept, extra)
+    return Frame(out.df, frame.keys, feats)
+
+
+def unseen_count(frame: Frame, vocab: Vocabulary) -> str:
+    """SQL: number of a row's text columns holding a value the vocabulary does not know."""
+    terms = []
+    for c in vocab.columns():
+        col = frame.feature(c).sql
+        known = ", ".join(string_literal(v) for v in vocab.levels[c])
+        unseen = f"({col} IS NOT NULL AND NOT {col} IN ({known}))" if known else f"({col} IS NOT NULL)"
+        terms.append(f"CAST({unseen} AS BIGINT)")
+    return " + ".join(terms) if terms else "CAST(0 AS BIGINT)"

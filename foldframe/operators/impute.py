@@ -14,13 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import functions as F
-
 from foldframe.functions.aggregates import BOOL, DOUBLE, LONG
 from foldframe.functions.naming import internal_name
+from foldframe.functions.sqltext import number_literal, select_sql
 from foldframe.operators.frame import Feature, Frame
 
-FLAG_LEVELS = ("False", "Missing", "True")
+FLAG_LEVELS = ("False", "True", "Missing", "nan")
 
 
 @dataclass
@@ -36,46 +35,49 @@ def fit_imputer(frame: Frame, numeric: list[str] | None = None, flags: list[str]
         numeric = [f.name for f in frame.features if f.kind in (LONG, DOUBLE) and f.name not in exclude]
     if flags is None:
         flags = [f.name for f in frame.features if f.kind == BOOL and f.name not in exclude]
-    exprs = [F.avg(frame.feature(n).ref().cast("double")) for n in numeric]
-    exprs += [F.bool_or(frame.feature(n).ref().isNull()) for n in flags]
+    exprs = [f"avg(CAST({frame.feature(n).sql} AS DOUBLE))" for n in numeric]
+    exprs += [f"bool_or({frame.feature(n).sql} IS NULL)" for n in flags]
     if not exprs:
         return ImputerState()
-    row = frame.df.agg(*[e.alias(f"s{i}") for i, e in enumerate(exprs)]).collect()[0]
+    row = select_sql(frame.df, [f"{e} AS s{i}" for i, e in enumerate(exprs)]).collect()[0]
     means = {n: row[i] for i, n in enumerate(numeric)}
     nullable = [n for j, n in enumerate(flags) if row[len(numeric) + j]]
     return ImputerState(means, nullable)
 
 
 def apply_imputer(frame: Frame, state: ImputerState) -> Frame:
-    exprs = [F.col(k) for k in frame.keys]
+    """One projection: means into numeric gaps, nullable flags expanded into four indicators."""
+    kept: list[Feature] = []
+    extra: dict[str, str] = {}
     feats: list[Feature] = []
-    expanded: list[tuple[Feature, Feature]] = []
+    expanded: list[Feature] = []
     nullable = set(state.nullable_flags)
     for f in frame.features:
         if f.name in state.means:
             mean = state.means[f.name]
             out = Feature(f.name, internal_name(), DOUBLE, f.origin)
-            value = f.ref().cast("double")
-            exprs.append((F.coalesce(value, F.lit(mean)) if mean is not None else value).alias(out.col))
+            value = f"CAST({f.sql} AS DOUBLE)"
+            extra[out.col] = f"coalesce({value}, {number_literal(mean)})" if mean is not None else value
             feats.append(out)
         elif f.name in nullable:
-            expanded.append((f, f))
+            expanded.append(f)
         else:
-            exprs.append(f.ref())
+            kept.append(f)
             feats.append(f)
-    for f, _ in expanded:
-        c = f.ref()
+    for f in expanded:
+        c = f.sql
         indicators = {
-            "False": F.coalesce(~c, F.lit(False)),
-            "Missing": c.isNull(),
-            "True": F.coalesce(c, F.lit(False)),
-            "nan": F.lit(False),
+            "False": f"coalesce(NOT {c}, false)",
+            "True": f"coalesce({c}, false)",
+            "Missing": f"({c} IS NULL)",
+            "nan": "false",
         }
-        for level, expr in indicators.items():
+        for level, sql in indicators.items():
             out = Feature(f"{f.name}_{level}", internal_name(), BOOL, "flag")
-            exprs.append(expr.alias(out.col))
+            extra[out.col] = sql
             feats.append(out)
-    return Frame(frame.df.select(*exprs), frame.keys, feats)
+    projected = frame.project(kept, extra)
+    return Frame(projected.df, frame.keys, feats)
 
 
 def fill_with_means(frame: Frame, names: list[str]) -> Frame:

@@ -22,8 +22,7 @@ def left_join(left: Frame, right: Frame, key: str, suffix: str = "", origin: str
     if suffix == "" and len(set(names) & set(left.names())):
         raise ValueError("columns overlap but no suffix was given")
     attached = [replace(f, name=n, origin=origin or f.origin) for f, n in zip(right.features, names)]
-    rdf = right.df.select(key, *[f.col for f in right.features])
-    df = left.df.join(rdf, key, "left")
+    df = left.df.join(right.df, key, "left")
     return Frame(df, left.keys, left.features + attached)
 
 

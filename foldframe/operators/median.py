@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldframe.functions.sqltext import ident, select_sql
+
 HOT_THRESHOLD = 50_000
 MAX_HOT = 1_000
 ACCURACY = 20_000
@@ -46,14 +48,10 @@ def hot_keys(df: DataFrame, key: str, hot_threshold: int = HOT_THRESHOLD, max_ho
     return spark.createDataFrame([tuple(r) for r in rows], schema)
 
 
-def _hot_medians(rows: DataFrame, key: str, medians: list[tuple[str, Column]], accuracy: int) -> DataFrame:
+def _hot_medians(rows: DataFrame, key: str, medians: list[tuple[str, str]], accuracy: int) -> DataFrame:
     """Exact medians for the (few, large) groups in ``rows``: one output row per key."""
-    packed = F.array(*[F.struct(F.lit(i).alias("i"), e.cast("double").alias("v")) for i, (_, e) in enumerate(medians)])
-    values = (
-        rows.select(F.col(key), F.explode(packed).alias("p"))
-        .select(key, "p.i", "p.v")
-        .where(F.col("v").isNotNull())
-    )
+    packed = ", ".join(f"named_struct('i', {i}, 'v', CAST({e} AS DOUBLE))" for i, (_, e) in enumerate(medians))
+    values = select_sql(rows, [ident(key), f"inline(array({packed}))"], ).where(F.col("v").isNotNull())
     margin = 3.0 / accuracy
     brackets = values.groupBy(key, "i").agg(
         F.count(F.lit(1)).alias("n"),
@@ -94,37 +92,36 @@ def _hot_medians(rows: DataFrame, key: str, medians: list[tuple[str, Column]], a
         return F.max(F.when((F.col("first") <= F.col(rank)) & (F.col(rank) <= F.col("last")), F.col("v")))
 
     per_column = ranked.groupBy(key, "i").agg(((at("r1") + at("r2")) / 2).alias("median"))
-    return per_column.groupBy(key).agg(
-        *[F.max(F.when(F.col("i") == i, F.col("median"))).alias(alias) for i, (alias, _) in enumerate(medians)]
-    )
+    pivot = [f"max(CASE WHEN i = {i} THEN median END) AS {ident(alias)}" for i, (alias, _) in enumerate(medians)]
+    return select_sql(per_column, [ident(key)] + pivot, group_by=[ident(key)])
 
 
 def aggregate_with_medians(
     df: DataFrame,
     key: str,
-    aggs: list[Column],
-    medians: list[tuple[str, Column]],
+    aggs: list[str],
+    medians: list[tuple[str, str]],
     hot_threshold: int = HOT_THRESHOLD,
     max_hot: int = MAX_HOT,
     accuracy: int = ACCURACY,
 ) -> DataFrame:
-    """``df.groupBy(key).agg(*aggs, *medians)`` with exact medians that survive a hot key.
+    """``GROUP BY key`` with the SQL aggregates ``aggs`` and exact medians that survive a hot key.
 
-    ``aggs`` are aliased aggregate columns; ``medians`` are (alias, value expression) pairs.
-    Rows with a NULL key must be removed by the caller.
+    ``aggs`` are aliased SQL aggregate expressions; ``medians`` are (alias, SQL value expression)
+    pairs. Rows with a NULL key must be removed by the caller.
     """
+    k = ident(key)
     if not medians:
-        return df.groupBy(key).agg(*aggs)
-    exact = [F.median(e.cast("double")).alias(a) for a, e in medians]
+        return select_sql(df, [k] + aggs, group_by=[k])
+    exact = [f"median(CAST({e} AS DOUBLE)) AS {ident(a)}" for a, e in medians]
     hot = hot_keys(df, key, hot_threshold, max_hot)
     if hot is None:
-        return df.groupBy(key).agg(*aggs, *exact)
-    cold = df.join(F.broadcast(hot), key, "left_anti").groupBy(key).agg(*aggs, *exact)
+        return select_sql(df, [k] + aggs + exact, group_by=[k])
+    cold = select_sql(df.join(F.broadcast(hot), key, "left_anti"), [k] + aggs + exact, group_by=[k])
     hot_rows = df.join(F.broadcast(hot), key, "left_semi")
     hot_meds = _hot_medians(hot_rows, key, medians, accuracy)
     if aggs:
-        hot_part = hot_rows.groupBy(key).agg(*aggs).join(hot_meds, key, "left")
+        hot_part = select_sql(hot_rows, [k] + aggs, group_by=[k]).join(hot_meds, key, "left")
     else:
         hot_part = hot.join(hot_meds, key, "left")
-    names = cold.columns
-    return cold.unionByName(hot_part.select(*names))
+    return cold.unionByName(hot_part)

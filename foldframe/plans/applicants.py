@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType, StringType, Boo
 
 from foldframe.functions.aggregates import BOOL, DOUBLE, LONG, STRING, kind_of
 from foldframe.functions.naming import internal_name, sanitize_names
+from foldframe.functions.sqltext import ident, select_sql, string_literal
 from foldframe.operators.encode import fit_vocabulary, one_hot, unseen_count
 from foldframe.operators.frame import Feature, Frame
 from foldframe.sources.tables import read_table
@@ -22,9 +23,12 @@ LABEL = "TARGET"
 
 def union_train_test(train: DataFrame, test: DataFrame) -> DataFrame:
     """Stack labelled and unlabelled applicants by position, keeping repeated rows."""
-    aligned = test.select(test.columns[0], F.lit(None).cast(train.schema[LABEL].dataType).alias(LABEL), *test.columns[1:])
-    if len(aligned.columns) != len(train.columns):
+    cols = test.columns
+    if len(cols) + 1 != len(train.columns):
         raise ValueError("applicant tables differ in width")
+    label_type = train.schema[LABEL].dataType.simpleString()
+    aligned = select_sql(test, [ident(cols[0]), f"CAST(NULL AS {label_type}) AS {ident(LABEL)}"]
+                         + [ident(c) for c in cols[1:]])
     return train.union(aligned)
 
 
@@ -70,15 +74,12 @@ def column_means_applicants(spark: SparkSession, root: str) -> DataFrame:
     """Mean and missing count of every numeric applicant column (label excluded), in one pass."""
     stacked = stacked_applicants(spark, root)
     cols = numeric_columns(stacked)
-    stats = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.avg(F.col(c).cast("double")).alias("mean"),
-            F.count_if(F.col(c).isNull()).alias("missing"),
-        )
+    stats = ", ".join(
+        f"named_struct('column_name', {string_literal(c)}, 'mean', avg(CAST({ident(c)} AS DOUBLE)), "
+        f"'missing', count_if({ident(c)} IS NULL))"
         for c in cols
-    ])
-    return stacked.agg(stats.alias("s")).select(F.explode("s").alias("s")).select("s.*")
+    )
+    return select_sql(stacked, [f"inline(array({stats}))"])
 
 
 def split_labeled(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +125,8 @@ def encode_with_fitted_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     text = [f.name for f in test.features if f.kind == STRING]
     vocab = fit_vocabulary(train, text)
     unseen = Feature("unseen_values", internal_name(), LONG, "derived")
-    with_count = Frame(test.df.withColumn(unseen.col, unseen_count(test, vocab)), test.keys, test.features + [unseen])
+    with_count = Frame(test.project(test.features, {unseen.col: unseen_count(test, vocab)}).df, test.keys,
+                       test.features + [unseen])
     encoded = one_hot(with_count, vocab)
     keep = ["unseen_values"] + [f.name for f in encoded.features if f.origin == "dummy"]
     return encoded.select(keep).to_df()

@@ -58,13 +58,7 @@ def bureau_frame(bureau: DataFrame, bureau_balance: DataFrame) -> Frame:
     months = bureau_balance_frame(bureau_balance)
     joined = left_join(credits, months, CREDIT, "_BB", origin="joined")
     # Re-key the credit rows by applicant: the credit id is dropped, the applicant id becomes the key.
-    applicant = joined.feature(KEY)
-    per_credit = Frame(
-        joined.df.withColumnRenamed(applicant.col, KEY).drop(CREDIT),
-        [KEY],
-        [f for f in joined.features if f.name != KEY],
-    )
-    return aggregate_by_rules(per_credit, KEY, BUREAU_RULES)
+    return aggregate_by_rules(joined.rekey(KEY), KEY, BUREAU_RULES)
 
 
 def bureau_features(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +111,13 @@ def joined_bureau_features_imputed(spark: SparkSession, root: str) -> DataFrame:
     joined = joined.select(IMPUTED_BUREAU_COLUMNS + ["STATUS_nan_ANY_ANY"])
     filled = fill_with_means(joined, IMPUTED_BUREAU_COLUMNS)
     return expand_nullable_flags(filled, ["STATUS_nan_ANY_ANY"]).to_df()
+
+
+def one_hot_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """Bureau rows with each text column replaced by one boolean per value plus ``_nan``."""
+    return one_hot(Frame.of(read_table(spark, root, "bureau"), CREDIT)).to_df()
+
+
+def one_hot_no_null_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """Bureau rows one-hot encoded without null indicators: a NULL is false in every dummy."""
+    return one_hot(Frame.of(read_table(spark, root, "bureau"), CREDIT), with_nan=False).to_df()

@@ -119,12 +119,12 @@ RATE_WEIGHTS = {
 
 def weight_rates(frame: Frame) -> Frame:
     """Replace each rate by rate x credit amount (an amount, never divided by a total), appended last."""
-    amount = frame.feature("AMT_CREDIT").ref()
+    amount = frame.feature("AMT_CREDIT").sql
     kept = [f for f in frame.features if f.name not in RATE_WEIGHTS.values()]
     new = [Feature(n, internal_name(), DOUBLE, "own") for n in RATE_WEIGHTS]
-    exprs = [(frame.feature(RATE_WEIGHTS[f.name]).ref() * amount).alias(f.col) for f in new]
-    df = frame.df.select(*frame.keys, *[f.col for f in kept], *exprs)
-    return Frame(df, frame.keys, kept + new)
+    extra = {f.col: f"{frame.feature(RATE_WEIGHTS[f.name]).sql} * {amount}" for f in new}
+    projected = frame.project(kept, extra)
+    return Frame(projected.df, frame.keys, kept + new)
 
 
 def weighted_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -162,12 +162,7 @@ def attach_histories(loans: Frame, pos: Frame, payments: Frame, cards: Frame) ->
 
 def rekey_by_applicant(frame: Frame) -> Frame:
     """Drop the loan id and key the loan rows by their applicant."""
-    applicant = frame.feature(APPLICANT)
-    return Frame(
-        frame.df.withColumnRenamed(applicant.col, APPLICANT).drop(LOAN),
-        [APPLICANT],
-        [f for f in frame.features if f.name != APPLICANT],
-    )
+    return frame.rekey(APPLICANT)
 
 
 def previous_application_frame(prev: DataFrame, pos: DataFrame, payments: DataFrame, cards: DataFrame) -> Frame:
@@ -242,7 +237,7 @@ def payment_mean_of_means(spark: SparkSession, root: str) -> DataFrame:
     prev = Frame.of(read_table(spark, root, "previous_application").select(LOAN, APPLICANT), LOAN)
     loans = rekey_by_applicant(left_join(prev, payments, LOAN))
     one = Feature("loans", internal_name(), "long")
-    counted = Frame(loans.df.withColumn(one.col, F.lit(1)), loans.keys, loans.features + [one])
+    counted = Frame(loans.project(loans.features, {one.col: "1"}).df, loans.keys, loans.features + [one])
     spec = {"loans": ["size"], "AMT_PAYMENT_MEAN": ["mean"], "AMT_PAYMENT_SUM": ["sum"]}
     out = aggregate_by_spec(counted, APPLICANT, spec)
     return out.rename({"loans_SIZE": "loans"}).to_df()

@@ -59,9 +59,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def shared_root(spark: SparkSession) -> str:
+    """Where jobs write their tables: the checkpoint folder, else the session's warehouse folder."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        return root[len("file:"):] if root.startswith("file:") and not root.startswith("file://") else root
+
+
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A path under the shared folder, optionally made unique for one run."""
-    pieces = [checkpoint_root(spark), "foldframe", *parts]
+    pieces = [shared_root(spark).rstrip("/"), "foldframe", *parts]
     if unique:
         pieces.append(uuid.uuid4().hex[:12])
     return os.path.join(*pieces) if not pieces[0].count("://") else "/".join(pieces)
+
+
+def materialize(df):
+    """Cut a long lineage: checkpoint into the shared folder when one is configured.
+
+    Without a configured folder the rows are persisted on executors instead; a lost executor's
+    blocks are then recomputed from lineage, which is slower but still correct.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ensure_checkpoint_dir(spark)
+    except RuntimeError:
+        return cached
+    # The cache keeps the checkpoint write from computing the plan a second time.
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

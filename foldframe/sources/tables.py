@@ -8,10 +8,11 @@ poison ``avg``, ``max`` and ``sum`` for the whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
+from foldframe.functions.sqltext import ident, select_sql
+
 # The 14 building measures; each appears as <B>_AVG, <B>_MODE and <B>_MEDI in the applicant table.
 BUILDING_MEASURES = [
     "APARTMENTS", "BASEMENTAREA", "YEARS_BEGINEXPLUATATION", "YEARS_BUILD", "COMMONAREA",
@@ -110,13 +111,11 @@ def table_path(root: str, name: str) -> str:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn every NaN of a double column into NULL in one projection."""
-    cols: list[Column] = []
+    exprs = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, DoubleType):
-            c = F.nanvl(c, F.lit(None).cast("double")).alias(field.name)
-        cols.append(c)
-    return df.select(*cols)
+        c = ident(field.name)
+        exprs.append(f"nanvl({c}, CAST(NULL AS DOUBLE)) AS {c}" if isinstance(field.dataType, DoubleType) else c)
+    return select_sql(df, exprs)
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
