@@ -50,10 +50,10 @@ def sanitize_names(names: list[str]) -> dict[str, str]:
     out: dict[str, str] = {}
     for _, members in sorted(groups.items()):
         members = sorted(set(members))
-        base = clean_name(members[0])
-        out[members[0]] = base
+        out[members[0]] = clean_name(members[0])
         k = 2
         for name in members[1:]:
+            base = clean_name(name)
             while f"{base}_{k}".lower() in used:
                 k += 1
             candidate = f"{base}_{k}"

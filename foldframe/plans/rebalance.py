@@ -26,7 +26,7 @@ def negatives_wanted(positives: int) -> int:
     return positives * num // den
 
 
-def test_size(rows: int) -> int:
+def holdout_size(rows: int) -> int:
     num, den = TEST_SHARE
     return -(-rows * num // den)
 
@@ -50,7 +50,7 @@ def undersample(labelled: DataFrame, key: str = KEY, label: str = LABEL, seed: i
 def split_test(rebalanced: DataFrame, key: str = KEY, seed: int = SEED, rows: int | None = None) -> DataFrame:
     """Add ``is_test``: exactly ceil(0.3 x rows) rows, chosen by a hash independent of the sample."""
     rows = rebalanced.count() if rows is None else rows
-    chosen = smallest_by_hash(rebalanced, key, test_size(rows), seed, SPLIT_SALT)
+    chosen = smallest_by_hash(rebalanced, key, holdout_size(rows), seed, SPLIT_SALT)
     return rebalanced.withColumn("is_test", chosen)
 
 
