@@ -198,3 +198,105 @@ def test_encode_with_fitted_vocabulary(spark, scale):
             unseen[key] = unseen.get(key, 0) + (1 if (v is not None and v == v and v not in vocab) else 0)
     got = dict(zip(out["SK_ID_CURR"], out["unseen_values"]))
     assert got == unseen
+
+
+PREV_TEXT = ["NAME_CONTRACT_TYPE", "NAME_CASH_LOAN_PURPOSE", "NAME_CONTRACT_STATUS", "NAME_PAYMENT_TYPE",
+             "CODE_REJECT_REASON", "NAME_CLIENT_TYPE", "CHANNEL_TYPE", "NAME_YIELD_GROUP"]
+DAYS = ["DAYS_DECISION", "DAYS_FIRST_DRAWING", "DAYS_FIRST_DUE", "DAYS_LAST_DUE_1ST_VERSION", "DAYS_LAST_DUE",
+        "DAYS_TERMINATION"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_previous_application_core_features(spark, scale):
+    folder = data_dir(scale)
+    exprs = ["SK_ID_CURR"]
+    for c in ("AMT_ANNUITY", "AMT_APPLICATION", "AMT_CREDIT", "AMT_GOODS_PRICE"):
+        exprs += [f"avg({nn(c)}) AS {c}_MEAN", f"median({nn(c)}) AS {c}_MEDIAN"]
+    for new, rate in (("WEIGHTED_RATE_DOWN", "RATE_DOWN_PAYMENT"), ("WEIGHTED_RATE_INTEREST_PRIMARY", "RATE_INTEREST_PRIMARY"),
+                      ("WEIGHTED_RATE_INTEREST_PRIVILEGED", "RATE_INTEREST_PRIVILEGED")):
+        w = f"({nn(rate)} * {nn('AMT_CREDIT')})"
+        exprs += [f"avg({w}) AS {new}_MEAN", f"median({w}) AS {new}_MEDIAN"]
+    exprs += [f"avg({c}) AS {c}_MEAN" for c in DAYS]
+    exprs += ["avg(NFLAG_INSURED_ON_APPROVAL) AS NFLAG_INSURED_ON_APPROVAL_MEAN",
+              "coalesce(bool_or(NFLAG_INSURED_ON_APPROVAL <> 0), false) AS NFLAG_INSURED_ON_APPROVAL_ANY",
+              "CAST(coalesce(sum(NFLAG_INSURED_ON_APPROVAL), 0) AS BIGINT) AS NFLAG_INSURED_ON_APPROVAL_SUM",
+              "min(SELLERPLACE_AREA) AS SELLERPLACE_AREA_MIN", "max(SELLERPLACE_AREA) AS SELLERPLACE_AREA_MAX",
+              f"min({nn('CNT_PAYMENT')}) AS CNT_PAYMENT_MIN", f"max({nn('CNT_PAYMENT')}) AS CNT_PAYMENT_MAX",
+              f"avg({nn('CNT_PAYMENT')}) AS CNT_PAYMENT_MEAN"]
+    for col in PREV_TEXT:
+        for v in levels(folder, "previous_application", col) + [None]:
+            cond = f"{col} IS NULL" if v is None else f"{col} IS NOT DISTINCT FROM {lit(v)}"
+            exprs.append(f"coalesce(bool_or({cond}), false) AS {q(col + '_' + ('nan' if v is None else v) + '_ANY')}")
+    expected = duck_named(folder, f"SELECT {', '.join(exprs)} FROM previous_application GROUP BY SK_ID_CURR")
+    actual = previous.previous_application_core_features(spark, folder)
+    assert sorted(actual.columns) == sorted(expected.columns)
+    assert_same_rows(actual.toPandas(), expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_previous_history_rollup_listed_columns(spark, scale):
+    folder = data_dir(scale)
+    sql = f"""
+    WITH inst AS (
+      SELECT SK_ID_PREV, avg({nn('AMT_PAYMENT')}) AS pm, coalesce(sum({nn('AMT_PAYMENT')}), 0) AS ps,
+             coalesce(sum({nn('AMT_INSTALMENT')}), 0) AS isum, count(DISTINCT NUM_INSTALMENT_VERSION) AS nv,
+             max(DAYS_ENTRY_PAYMENT) AS dmax
+      FROM installments_payments GROUP BY SK_ID_PREV),
+    pos AS (
+      SELECT SK_ID_PREV, count(*) AS sz, coalesce(sum(SK_DPD), 0) AS dsum, avg(SK_DPD) AS dmean,
+             coalesce(bool_or(NAME_CONTRACT_STATUS IS NULL), false) AS nanany
+      FROM pos_cash_balance WHERE SK_ID_PREV IS NOT NULL GROUP BY SK_ID_PREV),
+    card AS (
+      SELECT SK_ID_PREV, coalesce(sum(SK_DPD), 0) AS dsum, avg(SK_DPD) AS dmean,
+             avg({nn('AMT_BALANCE')}) AS bmean, coalesce(sum({nn('AMT_BALANCE')}), 0) AS bsum
+      FROM credit_card_balance GROUP BY SK_ID_PREV)
+    SELECT p.SK_ID_CURR,
+      CAST(coalesce(sum(inst.ps), 0) AS DOUBLE) AS AMT_PAYMENT_SUM_SUM, avg(inst.pm) AS AMT_PAYMENT_MEAN_MEAN,
+      CAST(coalesce(sum(inst.isum), 0) AS DOUBLE) AS AMT_INSTALMENT_SUM_SUM,
+      avg(inst.nv) AS NUM_INSTALMENT_VERSION_NUNIQUE_MEAN, median(inst.nv) AS NUM_INSTALMENT_VERSION_NUNIQUE_MEDIAN,
+      avg(inst.dmax) AS DAYS_ENTRY_PAYMENT_MAX_MEAN, median(inst.dmax) AS DAYS_ENTRY_PAYMENT_MAX_MEDIAN,
+      avg(pos.sz) AS MONTHS_BALANCE_SIZE_MEAN, median(pos.sz) AS MONTHS_BALANCE_SIZE_MEDIAN,
+      CAST(coalesce(sum(pos.dsum), 0) AS BIGINT) AS SK_DPD_SUM_SUM, avg(pos.dmean) AS SK_DPD_MEAN_MEAN,
+      CAST(coalesce(sum(card.dsum), 0) AS BIGINT) AS SK_DPD_SUM_CC_SUM, avg(card.dmean) AS SK_DPD_MEAN_CC_MEAN,
+      avg(card.bmean) AS AMT_BALANCE_MEAN_MEAN, CAST(coalesce(sum(card.bsum), 0) AS DOUBLE) AS AMT_BALANCE_SUM_SUM,
+      avg(CAST(pos.nanany AS DOUBLE)) AS NAME_CONTRACT_STATUS_nan_ANY_MEAN,
+      median(CAST(pos.nanany AS DOUBLE)) AS NAME_CONTRACT_STATUS_nan_ANY_MEDIAN
+    FROM previous_application p
+    LEFT JOIN inst ON p.SK_ID_PREV = inst.SK_ID_PREV
+    LEFT JOIN pos ON p.SK_ID_PREV = pos.SK_ID_PREV
+    LEFT JOIN card ON p.SK_ID_PREV = card.SK_ID_PREV
+    GROUP BY p.SK_ID_CURR"""
+    expected = duck(folder, sql)
+    actual = previous.previous_history_rollup(spark, folder).toPandas()
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_joined_bureau_features_imputed(spark, scale):
+    folder = data_dir(scale)
+    sql = f"""
+    WITH applicants AS (SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test),
+    bb AS (SELECT SK_ID_BUREAU, min(MONTHS_BALANCE) AS mn, count(*) AS sz, count_if(STATUS IS NULL) AS ns,
+                  bool_or(STATUS IS NULL) AS na
+           FROM bureau_balance GROUP BY SK_ID_BUREAU),
+    b AS (SELECT b.SK_ID_CURR, min(bb.mn) AS MONTHS_BALANCE_MIN_MIN, count(*) AS MONTHS_BALANCE_SIZE_SIZE,
+                 coalesce(sum(bb.ns), 0) AS STATUS_nan_SUM_SUM, coalesce(sum({nn('AMT_CREDIT_SUM')}), 0) AS AMT_CREDIT_SUM_SUM,
+                 avg({nn('AMT_CREDIT_SUM')}) AS AMT_CREDIT_SUM_MEAN, avg(DAYS_CREDIT) AS DAYS_CREDIT_MEAN,
+                 coalesce(bool_or(bb.na), false) AS flag
+          FROM bureau b LEFT JOIN bb ON b.SK_ID_BUREAU = bb.SK_ID_BUREAU
+          WHERE b.SK_ID_CURR IS NOT NULL GROUP BY b.SK_ID_CURR),
+    j AS (SELECT a.SK_ID_CURR, b.* EXCLUDE (SK_ID_CURR) FROM applicants a LEFT JOIN b ON a.SK_ID_CURR = b.SK_ID_CURR)
+    SELECT SK_ID_CURR,
+      CAST(coalesce(MONTHS_BALANCE_MIN_MIN, avg(MONTHS_BALANCE_MIN_MIN) OVER ()) AS DOUBLE) AS MONTHS_BALANCE_MIN_MIN,
+      CAST(coalesce(MONTHS_BALANCE_SIZE_SIZE, avg(MONTHS_BALANCE_SIZE_SIZE) OVER ()) AS DOUBLE) AS MONTHS_BALANCE_SIZE_SIZE,
+      CAST(coalesce(STATUS_nan_SUM_SUM, avg(STATUS_nan_SUM_SUM) OVER ()) AS DOUBLE) AS STATUS_nan_SUM_SUM,
+      CAST(coalesce(AMT_CREDIT_SUM_SUM, avg(AMT_CREDIT_SUM_SUM) OVER ()) AS DOUBLE) AS AMT_CREDIT_SUM_SUM,
+      CAST(coalesce(AMT_CREDIT_SUM_MEAN, avg(AMT_CREDIT_SUM_MEAN) OVER ()) AS DOUBLE) AS AMT_CREDIT_SUM_MEAN,
+      CAST(coalesce(DAYS_CREDIT_MEAN, avg(DAYS_CREDIT_MEAN) OVER ()) AS DOUBLE) AS DAYS_CREDIT_MEAN,
+      coalesce(NOT flag, false) AS STATUS_nan_ANY_ANY_False, coalesce(flag, false) AS STATUS_nan_ANY_ANY_True,
+      flag IS NULL AS STATUS_nan_ANY_ANY_Missing, false AS STATUS_nan_ANY_ANY_nan
+    FROM j"""
+    expected = duck(folder, sql)
+    actual = bureau.joined_bureau_features_imputed(spark, folder)
+    assert actual.columns == list(expected.columns)
+    assert_same_rows(actual.toPandas(), expected)
