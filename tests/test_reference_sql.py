@@ -5,6 +5,7 @@ import pytest
 from foldframe.plans import applicants, bureau, diagnostics, features, previous, reports
 from foldframe.plans.sql import reference_sql
 from foldframe.sources import ingest
+from foldframe.streaming import installment_stream
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -29,6 +30,8 @@ QUERIES = {
     "root_join_suffixes": features.root_join_suffixes,
     "ext_source_auc": reports.ext_source_auc,
     "ext_source_report": reports.ext_source_report,
+    "joined_bureau_features_imputed": bureau.joined_bureau_features_imputed,
+    "approx_distinct_versions": previous.approx_distinct_versions,
 }
 
 
@@ -40,3 +43,11 @@ def test_matches_reference_sql(spark, name, scale):
     actual_df = QUERIES[name](spark, folder)
     assert actual_df.columns == list(expected.columns)
     assert_same_rows(actual_df.toPandas(), expected)
+
+
+def test_installment_stream_matches_batch_sql(spark):
+    folder = data_dir("odd")
+    expected = duck(folder, reference_sql("installment_features"))
+    actual = installment_stream.installment_stream_upsert(spark, folder)
+    assert sorted(actual.columns) == sorted(expected.columns)
+    assert_same_rows(actual.toPandas(), expected)
