@@ -65,6 +65,36 @@ def bureau_features(spark: SparkSession, root: str) -> DataFrame:
     return bureau_frame(read_table(spark, root, "bureau"), read_table(spark, root, "bureau_balance")).to_df()
 
 
+# Monthly statuses that are days-past-due bands: 0 (none), 1 (1-30 days), 2 (31-60), 3 (61-90),
+# 4 (91-120) and 5 (over 120 days, or sold or written off). C (closed) and X (unknown) are not bands.
+DPD_BANDS = ["0", "1", "2", "3", "4", "5"]
+OVERDUE_BANDS = ["1", "2", "3", "4", "5"]
+
+
+def bureau_balance_recent_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per credit: its latest month and status there, worst overdue band and how recent overdue was.
+
+    ``OVERDUE_MONTHS`` counts distinct months in an overdue band (repeated rows are copies of one
+    month); ``MONTHS_SINCE_OVERDUE`` is the latest month minus the last overdue month, NULL when the
+    credit was never overdue. The latest status is taken as the maximum of (month, status), which
+    aggregates map-side like the other columns, so a credit with a very long history costs no more.
+    """
+    bb = read_table(spark, root, "bureau_balance")
+    month, status = F.col("MONTHS_BALANCE"), F.col("STATUS")
+    overdue = status.isin(OVERDUE_BANDS)
+    per_credit = bb.groupBy(CREDIT).agg(
+        F.max(month).alias("LATEST_MONTH"),
+        F.max(F.struct(month.alias("m"), status.alias("s"))).alias("latest"),
+        F.max(F.when(status.isin(DPD_BANDS), status.cast("bigint"))).alias("WORST_BAND"),
+        F.count_distinct(F.when(overdue, month)).alias("OVERDUE_MONTHS"),
+        F.max(F.when(overdue, month)).alias("last_overdue"),
+    )
+    return per_credit.select(
+        CREDIT, "LATEST_MONTH", F.col("latest.s").alias("LATEST_STATUS"), "WORST_BAND", "OVERDUE_MONTHS",
+        (F.col("LATEST_MONTH") - F.col("last_overdue")).alias("MONTHS_SINCE_OVERDUE"),
+    )
+
+
 def bureau_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Months per credit and status value, a NULL status being a value of its own."""
     bb = read_table(spark, root, "bureau_balance")

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldframe.plans.applicants import KEY, stacked_applicants
+from foldframe.functions.sqltext import ident, select_sql, string_literal
+from foldframe.plans.applicants import KEY, LABEL, numeric_columns, stacked_applicants
 from foldframe.sources.tables import TABLES, read_table
 
 LOAN = "SK_ID_PREV"
@@ -90,3 +91,29 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), "column_name", "level", "rows")
         )
     return reduce(DataFrame.unionAll, parts)
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per numeric applicant column: mean and null share among labelled and unlabelled applicants.
+
+    A column whose mean or null share differs between the two parts is encoded, imputed or
+    collected differently for the applicants to be scored than for those the model learns from.
+    ``mean_gap_sd`` is the unlabelled mean minus the labelled mean, in standard deviations of the
+    column over all applicants (NULL when either mean or the deviation is missing or zero). All
+    columns are measured in one pass of global aggregates, then unpivoted to one row per column.
+    """
+    stacked = stacked_applicants(spark, root)
+    labelled = f"{ident(LABEL)} IS NOT NULL"
+    stats = []
+    for c in numeric_columns(stacked, exclude=(KEY, LABEL)):
+        x = f"CAST({ident(c)} AS DOUBLE)"
+        mean_l = f"avg(CASE WHEN {labelled} THEN {x} END)"
+        mean_u = f"avg(CASE WHEN NOT ({labelled}) THEN {x} END)"
+        stats.append(
+            f"named_struct('column_name', {string_literal(c)}, 'labelled_mean', {mean_l}, "
+            f"'unlabelled_mean', {mean_u}, "
+            f"'labelled_null_share', avg(CASE WHEN {labelled} THEN CAST({x} IS NULL AS DOUBLE) END), "
+            f"'unlabelled_null_share', avg(CASE WHEN NOT ({labelled}) THEN CAST({x} IS NULL AS DOUBLE) END), "
+            f"'mean_gap_sd', try_divide({mean_u} - {mean_l}, nullif(stddev_samp({x}), 0D)))"
+        )
+    return select_sql(stacked, [f"inline(array({', '.join(stats)}))"])

@@ -78,6 +78,36 @@ def installment_features(spark: SparkSession, root: str) -> DataFrame:
     return installment_frame(read_table(spark, root, "installments_payments")).to_df()
 
 
+def installment_payment_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per loan: how punctually and how fully its instalments were paid.
+
+    An instalment counts as paid when both its due day and its payment day are known; it is late
+    when paid after the due day. ``DAYS_LATE`` is the days paid after the due day (0 when on time),
+    ``DAYS_EARLY`` the days before it. Shares and means are over paid instalments and NULL for a
+    loan without any; the amount columns ignore rows whose amounts are missing. One ``groupBy``
+    with algebraic aggregates, so a loan with an outsized payment history only adds partial rows.
+    """
+    payments = read_table(spark, root, "installments_payments").where(F.col(LOAN).isNotNull())
+    due, paid_on = F.col("DAYS_INSTALMENT"), F.col("DAYS_ENTRY_PAYMENT")
+    is_paid = due.isNotNull() & paid_on.isNotNull()
+    delay = F.when(is_paid, paid_on - due)
+    # greatest() skips NULLs, so the guard keeps unpaid instalments out of the day counts.
+    late = F.when(is_paid, F.greatest(delay, F.lit(0)))
+    early = F.when(is_paid, F.greatest(-delay, F.lit(0)))
+    owed, paid = F.col("AMT_INSTALMENT"), F.col("AMT_PAYMENT")
+    amounts_known = owed.isNotNull() & paid.isNotNull()
+    return payments.groupBy(LOAN).agg(
+        F.count(F.lit(1)).alias("INSTALMENTS"),
+        F.count_if(is_paid).alias("PAID_INSTALMENTS"),
+        F.avg(F.when(is_paid, (delay > 0).cast("double"))).alias("LATE_SHARE"),
+        F.avg(late).alias("DAYS_LATE_MEAN"),
+        F.max(late).alias("DAYS_LATE_MAX"),
+        F.avg(early).alias("DAYS_EARLY_MEAN"),
+        F.avg(F.when(amounts_known, (paid < owed).cast("double"))).alias("UNDERPAID_SHARE"),
+        F.coalesce(F.sum(F.when(amounts_known, owed - paid)), F.lit(0.0)).alias("AMOUNT_SHORT_SUM"),
+    )
+
+
 # ---------------------------------------------------------------- card balances
 
 CARD_COUNTS = ["CNT_INSTALMENT_MATURE_CUM", "CNT_DRAWINGS_OTHER_CURRENT", "CNT_DRAWINGS_ATM_CURRENT",

@@ -32,6 +32,8 @@ QUERIES = {
     "ext_source_report": reports.ext_source_report,
     "joined_bureau_features_imputed": bureau.joined_bureau_features_imputed,
     "approx_distinct_versions": previous.approx_distinct_versions,
+    "installment_payment_delay": previous.installment_payment_delay,
+    "bureau_balance_recent_status": bureau.bureau_balance_recent_status,
 }
 
 
