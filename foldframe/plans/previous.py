@@ -108,6 +108,29 @@ def installment_payment_delay(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def applicant_payment_behaviour(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant with earlier loans: the loan-level punctuality figures rolled up through the loans.
+
+    Payments reach an applicant only through its loan (the payment rows' own applicant id is not
+    used), like every other history summary. Loans without payments count in ``LOANS`` but add
+    nothing to the means; the means are unweighted over loans, so a loan with many instalments
+    weighs as much as one with few. Both levels aggregate map-side before their shuffle.
+    """
+    per_loan = installment_payment_delay(spark, root)
+    loans = read_table(spark, root, "previous_application").select(LOAN, APPLICANT).where(F.col(APPLICANT).isNotNull())
+    joined = loans.join(per_loan, LOAN, "left")
+    return joined.groupBy(APPLICANT).agg(
+        F.count(F.lit(1)).alias("LOANS"),
+        F.count("INSTALMENTS").alias("LOANS_WITH_PAYMENTS"),
+        F.avg("LATE_SHARE").alias("LATE_SHARE_MEAN"),
+        F.max("LATE_SHARE").alias("LATE_SHARE_MAX"),
+        F.avg("DAYS_LATE_MEAN").alias("DAYS_LATE_MEAN_MEAN"),
+        F.max("DAYS_LATE_MAX").alias("DAYS_LATE_MAX"),
+        F.avg("UNDERPAID_SHARE").alias("UNDERPAID_SHARE_MEAN"),
+        F.coalesce(F.sum("AMOUNT_SHORT_SUM"), F.lit(0.0)).alias("AMOUNT_SHORT_SUM"),
+    )
+
+
 # ---------------------------------------------------------------- card balances
 
 CARD_COUNTS = ["CNT_INSTALMENT_MATURE_CUM", "CNT_DRAWINGS_OTHER_CURRENT", "CNT_DRAWINGS_ATM_CURRENT",

@@ -34,6 +34,7 @@ QUERIES = {
     "approx_distinct_versions": previous.approx_distinct_versions,
     "installment_payment_delay": previous.installment_payment_delay,
     "bureau_balance_recent_status": bureau.bureau_balance_recent_status,
+    "applicant_payment_behaviour": previous.applicant_payment_behaviour,
 }
 
 
