@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldframe.operators.aggregate import Rule, aggregate_by_rules, aggregate_by_spec, contains, contains_any, named
-from foldframe.operators.encode import one_hot
+from foldframe.operators.encode import fit_vocabulary, one_hot
 from foldframe.operators.frame import Frame
 from foldframe.operators.impute import expand_nullable_flags, fill_with_means
 from foldframe.operators.joins import left_join
@@ -69,6 +69,8 @@ def bureau_features(spark: SparkSession, root: str) -> DataFrame:
 # 4 (91-120) and 5 (over 120 days, or sold or written off). C (closed) and X (unknown) are not bands.
 DPD_BANDS = ["0", "1", "2", "3", "4", "5"]
 OVERDUE_BANDS = ["1", "2", "3", "4", "5"]
+# Status codes packed below the month: at most 2^16 - 1 levels, far above the encoder's limit.
+STATUS_CODES = 1 << 16
 
 
 def bureau_balance_recent_status(spark: SparkSession, root: str) -> DataFrame:
@@ -76,21 +78,30 @@ def bureau_balance_recent_status(spark: SparkSession, root: str) -> DataFrame:
 
     ``OVERDUE_MONTHS`` counts distinct months in an overdue band (repeated rows are copies of one
     month); ``MONTHS_SINCE_OVERDUE`` is the latest month minus the last overdue month, NULL when the
-    credit was never overdue. The latest status is taken as the maximum of (month, status), which
-    aggregates map-side like the other columns, so a credit with a very long history costs no more.
+    credit was never overdue. The status vocabulary (a handful of codes, refused above the encoder's
+    level limit) is learned first, so the latest status travels as ``month x 2^16 + code`` inside a
+    plain ``max``: every column is a fixed-width hash aggregate, combined map-side, and a credit with
+    a very long history costs no more than any other.
     """
     bb = read_table(spark, root, "bureau_balance")
+    levels = fit_vocabulary(bb, ["STATUS"]).levels["STATUS"]
     month, status = F.col("MONTHS_BALANCE"), F.col("STATUS")
+    # Code 0 is a NULL status; known levels are 1..n in sorted order.
+    code = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in levels]), status), F.lit(0)) if levels \
+        else F.lit(0).cast("bigint")
     overdue = status.isin(OVERDUE_BANDS)
     per_credit = bb.groupBy(CREDIT).agg(
         F.max(month).alias("LATEST_MONTH"),
-        F.max(F.struct(month.alias("m"), status.alias("s"))).alias("latest"),
+        F.max(month * STATUS_CODES + code).alias("latest"),
         F.max(F.when(status.isin(DPD_BANDS), status.cast("bigint"))).alias("WORST_BAND"),
         F.count_distinct(F.when(overdue, month)).alias("OVERDUE_MONTHS"),
         F.max(F.when(overdue, month)).alias("last_overdue"),
     )
+    latest_code = F.pmod(F.col("latest"), F.lit(STATUS_CODES))
+    latest_status = F.when(latest_code > 0, F.element_at(F.array(*[F.lit(v) for v in levels]), latest_code.cast("int"))) \
+        if levels else F.lit(None).cast("string")
     return per_credit.select(
-        CREDIT, "LATEST_MONTH", F.col("latest.s").alias("LATEST_STATUS"), "WORST_BAND", "OVERDUE_MONTHS",
+        CREDIT, "LATEST_MONTH", latest_status.alias("LATEST_STATUS"), "WORST_BAND", "OVERDUE_MONTHS",
         (F.col("LATEST_MONTH") - F.col("last_overdue")).alias("MONTHS_SINCE_OVERDUE"),
     )
 
