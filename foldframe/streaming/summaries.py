@@ -6,6 +6,11 @@ one version folder per batch id (``batch=<id>``), overwriting that folder if the
 after a failure. Together with the query's checkpoint (offsets and the aggregation state) this
 makes every delivered row count exactly once across stops and restarts. Reading the table keeps,
 per key, the row of the latest batch: a merge-on-read upsert that never rewrites old versions.
+
+``compact`` bounds the read cost of a long-running stream: it writes the current rows as a snapshot
+covering every completed batch so far (``_snapshots/upto=<id>``, ignored by the batch listing since
+its name starts with an underscore). Readers then take the newest complete snapshot plus only the
+batch folders after it, which partition pruning selects without opening the older ones.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from pyspark.sql.types import StructType
 from foldframe.sources.tables import table_path
 
 BATCH = "batch"
+SNAPSHOTS = "_snapshots"
+SUCCESS = "_SUCCESS"
 
 
 def stream_source(root: str, name: str) -> str:
@@ -51,9 +58,57 @@ def run_stream(spark: SparkSession, source: str, schema: StructType, aggregate,
     query.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, summary_path: str, keys: list[str]) -> DataFrame:
-    """The current table: per key, the row written by the latest batch."""
-    versions = spark.read.parquet(summary_path)
+def _completed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the ``<prefix>=<id>`` subfolders of ``folder`` whose write finished (``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "=") \
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _versions(spark: SparkSession, summary_path: str) -> DataFrame:
+    """Rows of the newest complete snapshot and of every batch written after it, with their batch."""
+    snapshots = _completed(spark, f"{summary_path}/{SNAPSHOTS}", "upto")
+    versions = spark.read.parquet(summary_path).withColumn(BATCH, F.col(BATCH).cast("bigint"))
+    if not snapshots:
+        return versions
+    upto = snapshots[-1]
+    snapshot = spark.read.parquet(f"{summary_path}/{SNAPSHOTS}/upto={upto}")
+    return snapshot.unionByName(versions.where(F.col(BATCH) > upto))
+
+
+def _latest(versions: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in versions.columns if c not in keys and c != BATCH]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("v"))
     return latest.select(*keys, "v.*")
+
+
+def latest_rows(spark: SparkSession, summary_path: str, keys: list[str]) -> DataFrame:
+    """The current table: per key, the row written by the latest batch."""
+    return _latest(_versions(spark, summary_path), keys).drop(BATCH)
+
+
+def compact(spark: SparkSession, summary_path: str, keys: list[str]) -> int | None:
+    """Snapshot the current rows of every completed batch; return the last batch id it covers.
+
+    Safe beside a running stream: only batch folders whose write finished are included, and a
+    reader keeps using the previous snapshot until this one's own write has finished.
+    """
+    done = _completed(spark, summary_path, BATCH)
+    if not done:
+        return None
+    upto = done[-1]
+    previous = _completed(spark, f"{summary_path}/{SNAPSHOTS}", "upto")
+    if previous and previous[-1] >= upto:
+        return previous[-1]
+    current = _latest(_versions(spark, summary_path).where(F.col(BATCH) <= upto), keys)
+    current.write.mode("overwrite").parquet(f"{summary_path}/{SNAPSHOTS}/upto={upto}")
+    return upto

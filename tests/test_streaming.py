@@ -52,3 +52,27 @@ def test_installment_stream_counts_repeated_deliveries(spark, tmp_path):
     want = installment_frame(delivered).to_df().toPandas()
     assert sorted(got.columns) == sorted(want.columns)
     assert_same_rows(got, want)
+
+
+def test_compacted_summary_reads_the_same(spark, tmp_path):
+    from foldframe.streaming.summaries import compact
+
+    root = data_dir("odd")
+    table = pq.read_table(table_path(root, "installments_payments"))
+    source, summary, checkpoint = tmp_path / "in", str(tmp_path / "summary"), str(tmp_path / "cp")
+    source.mkdir()
+    _deliver(table, source, 5, 0, 2)
+    installment_stream.run(spark, str(source), summary, checkpoint, max_files_per_trigger=1)
+    first = compact(spark, summary, [installment_stream.LOAN])
+    assert first == 1
+    assert compact(spark, summary, [installment_stream.LOAN]) == first  # nothing new: snapshot kept
+    _deliver(table, source, 5, 2, 4)
+    installment_stream.run(spark, str(source), summary, checkpoint, max_files_per_trigger=1)
+    assert compact(spark, summary, [installment_stream.LOAN]) == 3
+    _deliver(table, source, 5, 4, 5)
+    installment_stream.run(spark, str(source), summary, checkpoint, max_files_per_trigger=1)
+    got = installment_stream.read_summary(spark, summary).toPandas()
+    want = installment_frame(nan_to_null(spark.read.schema(schema_of("installments_payments"))
+                                         .parquet(table_path(root, "installments_payments")))).to_df().toPandas()
+    assert sorted(got.columns) == sorted(want.columns)
+    assert_same_rows(got, want)
