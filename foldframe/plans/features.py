@@ -21,7 +21,7 @@ from foldframe.plans.applicants import KEY, LABEL, applicant_frame, stacked_appl
 from foldframe.plans.bureau import bureau_frame
 from foldframe.plans.previous import previous_application_frame, previous_core_frame
 from foldframe.session import materialize
-from foldframe.sources.tables import read_table
+from foldframe.sources.tables import input_fingerprint, read_table
 
 ROOT_SUFFIX = "_bureau"
 
@@ -52,8 +52,16 @@ def impute_and_clean(frame: Frame) -> tuple[Frame, ImputerState]:
     return imputed.rename(mapping), cleaned
 
 
+# Materialized feature frames of this process, by Spark application, folder and input fingerprint:
+# jobs of one session over unchanged inputs (the feature table, then models on it) share one.
+_frames: dict[tuple[str, str, str], tuple[Frame, ImputerState]] = {}
+
+
 def feature_frame_with_state(spark: SparkSession, root: str) -> tuple[Frame, ImputerState]:
-    return impute_and_clean(joined_frame(spark, root))
+    key = (spark.sparkContext.applicationId, root, input_fingerprint(spark, root))
+    if key not in _frames:
+        _frames[key] = impute_and_clean(joined_frame(spark, root))
+    return _frames[key]
 
 
 def feature_frame(spark: SparkSession, root: str) -> Frame:

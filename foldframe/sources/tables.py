@@ -133,3 +133,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in (names or TABLES)}
+
+
+def input_fingerprint(spark: SparkSession, root: str, names: list[str] | None = None) -> str:
+    """A digest of the tables' files (path, size, modification time), read from file metadata only.
+
+    Saved models and reused intermediates are keyed by it, so replacing or appending a file of any
+    input table invalidates them, while re-running over unchanged files finds them again.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in names or TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            digest.update(f"{name}:absent;".encode())
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update(f"{name}:{';'.join(sorted(entries))};".encode())
+    return digest.hexdigest()[:16]
