@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldframe.functions.sqltext import ident, select_sql, string_literal
 from foldframe.session import work_path
-from foldframe.sources.tables import TABLES, nan_to_null, read_raw, read_table
+from foldframe.sources.tables import TABLES, nan_to_null, read_csv_raw, read_raw, read_table
 
 
 def scan_previous_application(spark: SparkSession, root: str) -> DataFrame:
@@ -39,12 +39,21 @@ def _report(raw: DataFrame, written: DataFrame, name: str) -> DataFrame:
                                "rows_read - distinct_rows AS duplicate_rows", "null_key_rows"])
 
 
-def ingest_raw_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the eight tables as typed Parquet tables under ``out_dir`` and report their counts."""
+READERS = {"parquet": read_raw, "csv": read_csv_raw}
+
+
+def ingest_raw_tables(spark: SparkSession, root: str, out_dir: str | None = None,
+                      source_format: str = "parquet") -> DataFrame:
+    """Write the eight tables as typed Parquet tables under ``out_dir`` and report their counts.
+
+    ``source_format`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv`` with a header).
+    """
+    if source_format not in READERS:
+        raise ValueError(f"unknown source format {source_format!r}; use one of {sorted(READERS)}")
     out_dir = (out_dir or work_path(spark, "tables")).rstrip("/")
     reports = []
     for name in TABLES:
-        raw = read_raw(spark, root, name)
+        raw = READERS[source_format](spark, root, name)
         path = f"{out_dir}/{name}"
         nan_to_null(raw).write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)

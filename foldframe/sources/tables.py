@@ -123,6 +123,29 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
+def csv_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.csv"
+
+
+def read_csv_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table delivered as CSV (``<name>.csv``, one file or a folder of parts), values untouched.
+
+    The first line of each file is a header and must name the declared columns in order; a row
+    that does not parse under the declared types stops the read instead of turning into NULLs.
+    An empty field is NULL, a quoted empty field an empty string, ``NaN`` a NaN.
+    """
+    return (
+        spark.read.schema(schema_of(name))
+        .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+        .csv(csv_path(root, name))
+    )
+
+
+def read_csv_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """As :func:`read_table`, for tables delivered as CSV."""
+    return nan_to_null(read_csv_raw(spark, root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The stored table with its declared schema and NaN turned into NULL.
 
