@@ -82,6 +82,34 @@ def column_means_applicants(spark: SparkSession, root: str) -> DataFrame:
     return select_sql(stacked, [f"inline(array({stats}))"])
 
 
+# DAYS_EMPLOYED holds 365243 (about 1,000 years) for applicants without current employment.
+NOT_EMPLOYED_DAYS = 365243
+
+
+def applicant_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Per stacked applicant: affordability ratios of the loan against income, goods and age.
+
+    A ratio with a missing or zero denominator is NULL. The not-employed marker in
+    ``DAYS_EMPLOYED`` is read as "no employment" (``NOT_EMPLOYED``) rather than as a length of
+    service, so it never enters ``EMPLOYED_TO_AGE``. A row-wise projection: no shuffle.
+    """
+    stacked = stacked_applicants(spark, root)
+
+    def ratio(a: str, b: str):
+        return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
+
+    employed = F.col("DAYS_EMPLOYED")
+    return stacked.select(
+        KEY, LABEL,
+        ratio("AMT_CREDIT", "AMT_INCOME_TOTAL").alias("CREDIT_TO_INCOME"),
+        ratio("AMT_ANNUITY", "AMT_INCOME_TOTAL").alias("ANNUITY_TO_INCOME"),
+        ratio("AMT_CREDIT", "AMT_GOODS_PRICE").alias("CREDIT_TO_GOODS"),
+        ratio("AMT_ANNUITY", "AMT_CREDIT").alias("ANNUITY_TO_CREDIT"),
+        F.when(employed != NOT_EMPLOYED_DAYS, ratio("DAYS_EMPLOYED", "DAYS_BIRTH")).alias("EMPLOYED_TO_AGE"),
+        (employed == NOT_EMPLOYED_DAYS).alias("NOT_EMPLOYED"),
+    )
+
+
 def split_labeled(spark: SparkSession, root: str) -> DataFrame:
     """Mark each stacked applicant as labelled (training) or unlabelled (scoring)."""
     stacked = stacked_applicants(spark, root)

@@ -170,6 +170,26 @@ RATE_WEIGHTS = {
 }
 
 
+def credit_card_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per card loan: how much of the credit limit the balance used, over its monthly snapshots.
+
+    Repeated snapshots (copies of one month) count once. Utilisation is balance over limit in
+    months with a positive limit, NULL otherwise; ``MONTHS_OVER_LIMIT`` counts months whose
+    balance exceeded the limit. The de-duplication shuffles on (loan, month), which spreads a loan
+    with a very long history over many tasks; the per-loan aggregate then combines map-side.
+    """
+    cards = read_table(spark, root, "credit_card_balance").where(F.col(LOAN).isNotNull())
+    months = cards.select(LOAN, "MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL").distinct()
+    balance, limit = F.col("AMT_BALANCE"), F.col("AMT_CREDIT_LIMIT_ACTUAL")
+    usage = F.when(limit > 0, balance / limit)
+    return months.groupBy(LOAN).agg(
+        F.count(F.lit(1)).alias("MONTHS"),
+        F.avg(usage).alias("UTILISATION_MEAN"),
+        F.max(usage).alias("UTILISATION_MAX"),
+        F.count_if((limit > 0) & (balance > limit)).alias("MONTHS_OVER_LIMIT"),
+    )
+
+
 def weight_rates(frame: Frame) -> Frame:
     """Replace each rate by rate x credit amount (an amount, never divided by a total), appended last."""
     amount = frame.feature("AMT_CREDIT").sql

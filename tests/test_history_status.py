@@ -47,3 +47,41 @@ def test_recent_status(spark, tables):
     assert rows[8] == {"SK_ID_BUREAU": 8, "LATEST_MONTH": -4, "LATEST_STATUS": "X", "WORST_BAND": None,
                        "OVERDUE_MONTHS": 0, "MONTHS_SINCE_OVERDUE": None}
     assert rows[9]["MONTHS_SINCE_OVERDUE"] == 0 and rows[9]["WORST_BAND"] == 5
+
+
+def test_card_utilisation_edges(spark, tmp_path):
+    cards = spark.createDataFrame(
+        [
+            (5, 1, -2, 50.0, 100.0), (5, 1, -2, 50.0, 100.0),  # a copied month counts once
+            (5, 1, -1, 150.0, 100.0),                         # over the limit
+            (5, 1, 0, 10.0, 0.0),                             # no limit: no utilisation
+            (6, 2, 0, None, None),
+        ],
+        "SK_ID_PREV bigint, SK_ID_CURR bigint, MONTHS_BALANCE bigint, AMT_BALANCE double, AMT_CREDIT_LIMIT_ACTUAL double",
+    )
+    cards.write.parquet(str(tmp_path / "credit_card_balance.parquet"))
+    rows = {r["SK_ID_PREV"]: r.asDict() for r in previous.credit_card_utilisation(spark, str(tmp_path)).collect()}
+    assert rows[5] == {"SK_ID_PREV": 5, "MONTHS": 3, "UTILISATION_MEAN": 1.0, "UTILISATION_MAX": 1.5,
+                       "MONTHS_OVER_LIMIT": 1}
+    assert rows[6] == {"SK_ID_PREV": 6, "MONTHS": 1, "UTILISATION_MEAN": None, "UTILISATION_MAX": None,
+                       "MONTHS_OVER_LIMIT": 0}
+
+
+def test_applicant_ratio_edges(spark, monkeypatch):
+    from foldframe.plans import applicants
+
+    rows = [
+        (1, 0, 100.0, 300.0, 10.0, 250.0, -1000, -10000),
+        (2, None, 0.0, 300.0, 10.0, 0.0, 365243, -20000),  # zero income and goods price; not employed
+        (3, 1, None, None, None, None, None, 0),
+    ]
+    df = spark.createDataFrame(rows, "SK_ID_CURR bigint, TARGET bigint, AMT_INCOME_TOTAL double, AMT_CREDIT double, "
+                                     "AMT_ANNUITY double, AMT_GOODS_PRICE double, DAYS_EMPLOYED bigint, DAYS_BIRTH bigint")
+    monkeypatch.setattr(applicants, "stacked_applicants", lambda spark, root: df)
+    out = {r["SK_ID_CURR"]: r.asDict() for r in applicants.applicant_ratios(spark, "unused").collect()}
+    assert out[1] == {"SK_ID_CURR": 1, "TARGET": 0, "CREDIT_TO_INCOME": 3.0, "ANNUITY_TO_INCOME": 0.1,
+                      "CREDIT_TO_GOODS": 1.2, "ANNUITY_TO_CREDIT": 10.0 / 300.0, "EMPLOYED_TO_AGE": 0.1,
+                      "NOT_EMPLOYED": False}
+    assert out[2]["CREDIT_TO_INCOME"] is None and out[2]["CREDIT_TO_GOODS"] is None
+    assert out[2]["EMPLOYED_TO_AGE"] is None and out[2]["NOT_EMPLOYED"] is True
+    assert out[3]["EMPLOYED_TO_AGE"] is None and out[3]["NOT_EMPLOYED"] is None

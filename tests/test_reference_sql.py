@@ -35,6 +35,8 @@ QUERIES = {
     "installment_payment_delay": previous.installment_payment_delay,
     "bureau_balance_recent_status": bureau.bureau_balance_recent_status,
     "applicant_payment_behaviour": previous.applicant_payment_behaviour,
+    "applicant_ratios": applicants.applicant_ratios,
+    "credit_card_utilisation": previous.credit_card_utilisation,
 }
 
 
