@@ -112,6 +112,29 @@ def bureau_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return bb.groupBy(CREDIT, "STATUS").agg(F.count(F.lit(1)).alias("months"))
 
 
+def bureau_debt_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant with bureau credits: how much of the still-active credit is owed.
+
+    Active means ``CREDIT_ACTIVE`` is exactly ``Active``. Sums over no values are 0; the ratio of
+    active debt to active credit is NULL when the active credit total is 0. One map-side
+    aggregation per applicant, so an applicant with very many credits adds only partial rows.
+    """
+    bureau = read_table(spark, root, "bureau").where(F.col(KEY).isNotNull())
+    active = F.col("CREDIT_ACTIVE") == "Active"
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0.0))
+
+    per_applicant = bureau.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("CREDITS"),
+        F.count_if(active).alias("ACTIVE_CREDITS"),
+        total(F.when(active, F.col("AMT_CREDIT_SUM_DEBT"))).alias("ACTIVE_DEBT_SUM"),
+        total(F.when(active, F.col("AMT_CREDIT_SUM"))).alias("ACTIVE_CREDIT_SUM"),
+        total(F.col("AMT_CREDIT_SUM_OVERDUE")).alias("OVERDUE_SUM"),
+    )
+    return per_applicant.withColumn("DEBT_TO_CREDIT", F.try_divide("ACTIVE_DEBT_SUM", "ACTIVE_CREDIT_SUM"))
+
+
 def bureau_count_join(spark: SparkSession, root: str) -> DataFrame:
     """Applicants with their bureau credit count and credit total; no bureau history stays NULL."""
     bureau = read_table(spark, root, "bureau").where(F.col(KEY).isNotNull())

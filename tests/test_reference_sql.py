@@ -37,6 +37,7 @@ QUERIES = {
     "applicant_payment_behaviour": previous.applicant_payment_behaviour,
     "applicant_ratios": applicants.applicant_ratios,
     "credit_card_utilisation": previous.credit_card_utilisation,
+    "bureau_debt_load": bureau.bureau_debt_load,
 }
 
 
