@@ -7,6 +7,7 @@ from foldframe.plans import bureau, previous
 
 @pytest.fixture
 def tables(spark, tmp_path):
+    # Made-up payment and bureau histories for this test, not real customer records.
     payments = spark.createDataFrame(
         [
             (1, 10, 1, 1, -100, -105, 50.0, 50.0),    # paid 5 days early, in full
@@ -50,6 +51,7 @@ def test_recent_status(spark, tables):
 
 
 def test_card_utilisation_edges(spark, tmp_path):
+    # Made-up card snapshots for this test.
     cards = spark.createDataFrame(
         [
             (5, 1, -2, 50.0, 100.0), (5, 1, -2, 50.0, 100.0),  # a copied month counts once
@@ -70,6 +72,7 @@ def test_card_utilisation_edges(spark, tmp_path):
 def test_applicant_ratio_edges(spark, monkeypatch):
     from foldframe.plans import applicants
 
+    # Made-up applicants for this test.
     rows = [
         (1, 0, 100.0, 300.0, 10.0, 250.0, -1000, -10000),
         (2, None, 0.0, 300.0, 10.0, 0.0, 365243, -20000),  # zero income and goods price; not employed
