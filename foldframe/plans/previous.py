@@ -190,6 +190,27 @@ def credit_card_utilisation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def previous_decision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant: how earlier applications were decided and how recently.
+
+    Shares are over applications with a known status; statuses match exactly, as everywhere in
+    the library, so a variant spelling such as ``APPROVED`` is neither approved nor declined.
+    ``LAST_DECISION_DAYS`` and ``LAST_DECLINE_DAYS`` are the latest decision days (negative: days
+    before the current application), NULL when there is none. One map-side aggregation.
+    """
+    prev = read_table(spark, root, "previous_application").where(F.col(APPLICANT).isNotNull())
+    status, day = F.col("NAME_CONTRACT_STATUS"), F.col("DAYS_DECISION")
+    known = status.isNotNull()
+    return prev.groupBy(APPLICANT).agg(
+        F.count(F.lit(1)).alias("APPLICATIONS"),
+        F.count_if(known).alias("DECIDED"),
+        F.avg(F.when(known, (status == "Approved").cast("double"))).alias("APPROVED_SHARE"),
+        F.avg(F.when(known, (status == "Declined").cast("double"))).alias("DECLINED_SHARE"),
+        F.max(day).alias("LAST_DECISION_DAYS"),
+        F.max(F.when(status == "Declined", day)).alias("LAST_DECLINE_DAYS"),
+    )
+
+
 def weight_rates(frame: Frame) -> Frame:
     """Replace each rate by rate x credit amount (an amount, never divided by a total), appended last."""
     amount = frame.feature("AMT_CREDIT").sql

@@ -38,6 +38,7 @@ QUERIES = {
     "applicant_ratios": applicants.applicant_ratios,
     "credit_card_utilisation": previous.credit_card_utilisation,
     "bureau_debt_load": bureau.bureau_debt_load,
+    "previous_decision_history": previous.previous_decision_history,
 }
 
 
