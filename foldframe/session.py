@@ -2,13 +2,13 @@
 
 Jobs that cut lineage or write intermediate tables put them under the folder the cluster
 names in ``spark.checkpoint.dir``. That folder must be visible to every executor (HDFS,
-S3, a shared mount), so the library never invents a machine-local one; callers that run
-locally (tests, notebooks) set it themselves before calling.
+S3, a shared mount), so on a cluster the library never invents a machine-local one.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,10 +61,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Where jobs write their tables: the checkpoint folder, else the session's warehouse folder."""
+    """Where jobs write their tables: the checkpoint folder.
+
+    Only a session that runs in one process may do without: it then uses its warehouse folder.
+    """
     try:
         return checkpoint_root(spark)
     except RuntimeError:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise
         root = spark.conf.get("spark.sql.warehouse.dir")
         return root[len("file:"):] if root.startswith("file:") and not root.startswith("file://") else root
 
