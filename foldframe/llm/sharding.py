@@ -27,10 +27,8 @@ def shard_by_bytes(docs: DataFrame, order: list[Column], size: Column, shards: i
     """
     placed = in_order(docs.withColumn("size", size), order, "ordered_documents")
     totals = running_totals(placed.select("at", "size"), "size")
-    whole = placed.agg(F.sum("size").alias("whole"))
-    cut = totals.join(F.broadcast(whole)).withColumn(
-        "shard", F.expr(f"int(least({shards - 1}, floor({shards} * (size_before + size / 2) / greatest(whole, 1))))")
-    )
+    whole = placed.agg(F.sum("size")).first()[0] or 1
+    cut = totals.withColumn("shard", F.expr(f"int(least({shards - 1}, floor({shards} * (size_before + size / 2) / {whole})))"))
     runs = cut.groupBy(F.shiftright("at", PLACE_BITS).alias("part"), "shard").agg(
         F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.min("row_before").alias("first_row")
     )
