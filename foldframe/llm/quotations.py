@@ -30,7 +30,11 @@ def text_lines(text: Column) -> Column:
 
 
 def passages(lines: Column) -> Column:
-    """Level and hash of each passage: lines of one level between blank lines or other levels."""
+    """Level, hash and context of each passage: lines of one level between blank lines or other levels.
+
+    The context of what a message says is all that it quotes; that of what it quotes is the next
+    level. So a whole quotation has the context of its original.
+    """
 
     def normal(line: Column) -> Column:
         return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", " "))
@@ -50,7 +54,15 @@ def passages(lines: Column) -> Column:
             F.trim(F.regexp_replace(p, r"^\d*:", "")).alias("words"),
         ),
     )
-    return F.transform(F.filter(found, lambda p: p["words"] != ""), lambda p: F.struct(p["level"], F.xxhash64(p["words"]).alias("hash")))
+    hashed = F.transform(F.filter(found, lambda p: p["words"] != ""), lambda p: F.struct(p["level"], F.xxhash64(p["words"]).alias("hash")))
+
+    def with_context(all_found: Column) -> Column:
+        def at(level: int) -> Column:
+            return F.xxhash64(F.transform(F.filter(all_found, lambda p: p["level"] == level), lambda p: p["hash"]))
+
+        return bound(F.array(at(1), at(2)), lambda c: F.transform(all_found, lambda p: F.struct(p["level"], p["hash"], F.get(c, p["level"]).alias("context"))))
+
+    return bound(hashed, with_context)
 
 
 def own_text(lines: Column) -> Column:
@@ -60,27 +72,39 @@ def own_text(lines: Column) -> Column:
 
 
 def reply_links(found: DataFrame) -> DataFrame:
-    """``message_id`` and ``reply_to`` from passages (``message_id``, ``level``, ``hash``).
+    """``message_id`` and ``reply_to`` from passages (``message_id``, ``level``, ``hash``, ``context``).
 
-    Each hash is reduced to the first message that wrote it before anything is joined, so a line
-    that half of all messages share costs one row. Of several passages at the least level, the one
-    that fewest messages wrote decides. A message replies to earlier ones only.
+    Each passage is looked up with its context and, failing that, without. Both are reduced to the
+    first message that wrote them before anything is joined, so a line that half of all messages
+    share costs one row. Of several passages at the least level, the one that fewest messages wrote
+    decides, then the latest. A message replies to earlier ones only.
     """
-    written = found.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("first_id"), F.count(F.lit(1)).alias("times"))
-    quoted = found.where("level > 0").join(written, "hash").where("first_id < message_id")
-    return quoted.groupBy("message_id").agg(F.min(F.struct("level", "times", "first_id")).alias("best")).select("message_id", F.col("best.first_id").alias("reply_to"))
+    lookups = {0: F.xxhash64("hash", "context"), 1: F.col("hash")}
+    keys = F.array(*[F.struct(F.lit(loose).alias("loose"), key.alias("key")) for loose, key in lookups.items()])
+    keyed = found.select("message_id", "level", F.explode(keys).alias("k")).select("message_id", "level", "k.*")
+    written = keyed.where("level = 0").groupBy("loose", "key").agg(F.min("message_id").alias("first_id"), F.count(F.lit(1)).alias("times"))
+    quoted = keyed.where("level > 0").join(written, ["loose", "key"]).where("first_id < message_id")
+    best = F.min(F.struct("level", "times", -F.col("first_id"), "first_id")).alias("best")
+    return quoted.groupBy("message_id").agg(best).select("message_id", F.col("best.first_id").alias("reply_to"))
 
 
 def conversation_roots(links: DataFrame) -> DataFrame:
-    """``message_id``, ``root`` and ``depth`` of every reply; each pass doubles the steps taken upwards."""
-    paths = saved(links.select("message_id", F.col("reply_to").alias("root"), F.lit(1).alias("depth")), "paths")
-    while True:
+    """``message_id``, ``root`` and ``depth`` of every reply.
+
+    Each pass doubles the steps taken upwards; a reply that has reached its first message rests.
+    """
+    paths = saved(links.select("message_id", F.col("reply_to").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done")), "paths")
+    while not paths.where("not done").isEmpty():
         above = paths.select(F.col("message_id").alias("next"), F.col("root").alias("next_root"), F.col("depth").alias("more"))
-        longer = paths.join(above, F.col("root") == F.col("next"), "left")
-        moved = saved(longer.select("message_id", F.coalesce("next_root", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "paths")
-        if moved.agg(F.sum("depth")).first() == paths.agg(F.sum("depth")).first():
-            return moved
-        paths = moved
+        longer = paths.where("not done").join(above, F.col("root") == F.col("next"), "left")
+        moved = longer.select(
+            "message_id",
+            F.coalesce("next_root", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNull().alias("done"),
+        )
+        paths = saved(paths.where("done").unionByName(moved), "paths")
+    return paths.drop("done")
 
 
 def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:

@@ -36,6 +36,12 @@ def test_replies_find_their_originals(spark):
     assert sorted(r.place for r in rows if r.conversation_id == 5) == [0, 1, 2, 3]
 
 
+def test_context_tells_equal_passages_apart(spark):
+    rows = [(1, "first topic"), (2, "Thanks!\n> first topic"), (3, "second topic"), (4, "Thanks!\n> second topic"), (5, "Welcome\n> Thanks!\n>> second topic")]
+    got = quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {1: None, 2: 1, 3: None, 4: 3, 5: 4}
+
+
 def test_long_threads(spark):
     messages = spark.range(70).select(
         F.col("id").alias("message_id"), F.concat(F.lit("this is message "), "id", F.lit("\n> this is message "), F.col("id") - 1).alias("text")
