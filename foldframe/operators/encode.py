@@ -18,8 +18,6 @@ from foldframe.functions.naming import dummy_name, internal_name
 from foldframe.functions.sqltext import ident, select_sql, string_literal
 from foldframe.operators.frame import Feature, Frame
 
-DEFAULT_MAX_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -31,24 +29,25 @@ class Vocabulary:
         return list(self.levels)
 
 
-def fit_vocabulary(df: DataFrame, columns: list[str], max_levels: int = DEFAULT_MAX_LEVELS) -> Vocabulary:
-    """Learn every column's distinct values in one job; fail above ``max_levels`` per column."""
+def fit_vocabulary(df: DataFrame, columns: list[str], max_levels: int | None = None) -> Vocabulary:
+    """Learn every column's distinct values in one job.
+
+    Every value becomes a column, so all of them come to the driver; a caller who wants to refuse
+    columns with too many values says so with ``max_levels``.
+    """
     if not columns:
         return Vocabulary({})
     pairs = ", ".join(f"{i}, {ident(c)}" for i, c in enumerate(columns))
     long = select_sql(df, [f"stack({len(columns)}, {pairs}) AS (i, level)"])
     distinct = long.where("level IS NOT NULL").distinct()
-    cap = max_levels * len(columns) + 1
-    rows = distinct.limit(cap).collect()
+    rows = (distinct if max_levels is None else distinct.limit(max_levels * len(columns) + 1)).collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for row in rows:
         levels[columns[int(row["i"])]].append(row["level"])
     for c, vals in levels.items():
-        if len(vals) > max_levels:
+        if max_levels is not None and len(vals) > max_levels:
             raise ValueError(f"column {c!r} has more than {max_levels} distinct values; pass a vocabulary")
         vals.sort()
-    if len(rows) >= cap:
-        raise ValueError(f"vocabulary larger than {cap - 1} values; pass a vocabulary")
     return Vocabulary(levels)
 
 

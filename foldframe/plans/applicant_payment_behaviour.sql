@@ -1,19 +1,20 @@
 -- Per applicant with earlier loans: loan-level instalment punctuality rolled up through the loans.
-WITH p AS (
+WITH i AS (
   SELECT SK_ID_PREV,
-         CASE WHEN DAYS_INSTALMENT IS NOT NULL AND DAYS_ENTRY_PAYMENT IS NOT NULL
-              THEN DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT END AS delay,
-         CASE WHEN isnan(AMT_INSTALMENT) THEN NULL ELSE AMT_INSTALMENT END AS owed,
-         CASE WHEN isnan(AMT_PAYMENT) THEN NULL ELSE AMT_PAYMENT END AS paid
+         max(DAYS_INSTALMENT) AS due, max(DAYS_ENTRY_PAYMENT) AS paid_on,
+         max(CASE WHEN isnan(AMT_INSTALMENT) THEN NULL ELSE AMT_INSTALMENT END) AS owed,
+         sum(CASE WHEN isnan(AMT_PAYMENT) THEN NULL ELSE AMT_PAYMENT END) AS paid
   FROM installments_payments WHERE SK_ID_PREV IS NOT NULL
+  GROUP BY SK_ID_PREV, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER
 ),
+p AS (SELECT SK_ID_PREV, paid_on - due AS delay, owed, paid FROM i),
 per_loan AS (
   SELECT SK_ID_PREV,
          count(*) AS instalments,
          avg(CASE WHEN delay IS NULL THEN NULL WHEN delay > 0 THEN 1.0 ELSE 0.0 END) AS late_share,
          avg(CASE WHEN delay IS NULL THEN NULL WHEN delay > 0 THEN delay ELSE 0 END) AS days_late_mean,
          max(CASE WHEN delay IS NULL THEN NULL WHEN delay > 0 THEN delay ELSE 0 END) AS days_late_max,
-         avg(CASE WHEN owed IS NULL OR paid IS NULL THEN NULL WHEN paid < owed THEN 1.0 ELSE 0.0 END) AS underpaid_share,
+         avg(CASE WHEN owed IS NULL OR paid IS NULL THEN NULL WHEN owed - paid > 0.005 THEN 1.0 ELSE 0.0 END) AS underpaid_share,
          coalesce(sum(CASE WHEN owed IS NOT NULL AND paid IS NOT NULL THEN owed - paid END), 0) AS amount_short
   FROM p GROUP BY SK_ID_PREV
 )

@@ -15,6 +15,7 @@ from foldframe.functions.naming import internal_name, sanitize_names
 from foldframe.functions.sqltext import ident, select_sql, string_literal
 from foldframe.operators.encode import fit_vocabulary, one_hot, unseen_count
 from foldframe.operators.frame import Feature, Frame
+from foldframe.session import case_sensitive
 from foldframe.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -43,6 +44,7 @@ def applicant_frame(spark: SparkSession, root: str) -> Frame:
 
 def applicant_features(spark: SparkSession, root: str) -> DataFrame:
     """Stacked applicants; each text column becomes one boolean per observed value plus ``_nan``."""
+    spark = case_sensitive(spark)
     return applicant_frame(spark, root).to_df()
 
 
@@ -148,6 +150,7 @@ def encode_with_fitted_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     A value never seen among labelled applicants sets every dummy of its column false, ``_nan``
     included, and adds one to ``unseen_values``.
     """
+    spark = case_sensitive(spark)
     train = read_table(spark, root, "application_train")
     test = Frame.of(read_table(spark, root, "application_test"), KEY)
     text = [f.name for f in test.features if f.kind == STRING]

@@ -17,6 +17,7 @@ from foldframe.operators.frame import Frame
 from foldframe.operators.impute import expand_nullable_flags, fill_with_means
 from foldframe.operators.joins import left_join
 from foldframe.plans.applicants import KEY, stacked_applicants
+from foldframe.session import case_sensitive
 from foldframe.sources.tables import read_table
 
 CREDIT = "SK_ID_BUREAU"
@@ -62,6 +63,7 @@ def bureau_frame(bureau: DataFrame, bureau_balance: DataFrame) -> Frame:
 
 
 def bureau_features(spark: SparkSession, root: str) -> DataFrame:
+    spark = case_sensitive(spark)
     return bureau_frame(read_table(spark, root, "bureau"), read_table(spark, root, "bureau_balance")).to_df()
 
 
@@ -69,8 +71,6 @@ def bureau_features(spark: SparkSession, root: str) -> DataFrame:
 # 4 (91-120) and 5 (over 120 days, or sold or written off). C (closed) and X (unknown) are not bands.
 DPD_BANDS = ["0", "1", "2", "3", "4", "5"]
 OVERDUE_BANDS = ["1", "2", "3", "4", "5"]
-# Status codes packed below the month: at most 2^16 - 1 levels, far above the encoder's limit.
-STATUS_CODES = 1 << 16
 
 
 def bureau_balance_recent_status(spark: SparkSession, root: str) -> DataFrame:
@@ -78,9 +78,9 @@ def bureau_balance_recent_status(spark: SparkSession, root: str) -> DataFrame:
 
     ``OVERDUE_MONTHS`` counts distinct months in an overdue band (repeated rows are copies of one
     month); ``MONTHS_SINCE_OVERDUE`` is the latest month minus the last overdue month, NULL when the
-    credit was never overdue. The status vocabulary (a handful of codes, refused above the encoder's
-    level limit) is learned first, so the latest status travels as ``month x 2^16 + code`` inside a
-    plain ``max``: every column is a fixed-width hash aggregate, combined map-side, and a credit with
+    credit was never overdue. The status vocabulary (a handful of codes)
+    is learned first, so the latest status travels as ``month x codes + code`` inside a plain
+    ``max``: every column is a fixed-width hash aggregate, combined map-side, and a credit with
     a very long history costs no more than any other.
     """
     bb = read_table(spark, root, "bureau_balance")
@@ -89,15 +89,16 @@ def bureau_balance_recent_status(spark: SparkSession, root: str) -> DataFrame:
     # Code 0 is a NULL status; known levels are 1..n in sorted order.
     code = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in levels]), status), F.lit(0)) if levels \
         else F.lit(0).cast("bigint")
+    codes = len(levels) + 1
     overdue = status.isin(OVERDUE_BANDS)
     per_credit = bb.groupBy(CREDIT).agg(
         F.max(month).alias("LATEST_MONTH"),
-        F.max(month * STATUS_CODES + code).alias("latest"),
+        F.max(month * codes + code).alias("latest"),
         F.max(F.when(status.isin(DPD_BANDS), status.cast("bigint"))).alias("WORST_BAND"),
         F.count_distinct(F.when(overdue, month)).alias("OVERDUE_MONTHS"),
         F.max(F.when(overdue, month)).alias("last_overdue"),
     )
-    latest_code = F.pmod(F.col("latest"), F.lit(STATUS_CODES))
+    latest_code = F.pmod(F.col("latest"), F.lit(codes))
     latest_status = F.when(latest_code > 0, F.element_at(F.array(*[F.lit(v) for v in levels]), latest_code.cast("int"))) \
         if levels else F.lit(None).cast("string")
     return per_credit.select(
@@ -179,9 +180,11 @@ def joined_bureau_features_imputed(spark: SparkSession, root: str) -> DataFrame:
 
 def one_hot_bureau(spark: SparkSession, root: str) -> DataFrame:
     """Bureau rows with each text column replaced by one boolean per value plus ``_nan``."""
+    spark = case_sensitive(spark)
     return one_hot(Frame.of(read_table(spark, root, "bureau"), CREDIT)).to_df()
 
 
 def one_hot_no_null_bureau(spark: SparkSession, root: str) -> DataFrame:
     """Bureau rows one-hot encoded without null indicators: a NULL is false in every dummy."""
+    spark = case_sensitive(spark)
     return one_hot(Frame.of(read_table(spark, root, "bureau"), CREDIT), with_nan=False).to_df()

@@ -23,6 +23,7 @@ from foldframe.operators.aggregate import (
 from foldframe.operators.encode import Vocabulary, one_hot
 from foldframe.operators.frame import Feature, Frame
 from foldframe.operators.joins import left_join, left_join_all
+from foldframe.session import case_sensitive
 from foldframe.sources.tables import read_table
 
 LOAN = "SK_ID_PREV"
@@ -55,6 +56,7 @@ def pos_cash_frame(pos: DataFrame, vocab: Vocabulary | None = None) -> Frame:
 
 
 def pos_cash_features(spark: SparkSession, root: str) -> DataFrame:
+    spark = case_sensitive(spark)
     return pos_cash_frame(read_table(spark, root, "pos_cash_balance")).to_df()
 
 
@@ -78,16 +80,31 @@ def installment_features(spark: SparkSession, root: str) -> DataFrame:
     return installment_frame(read_table(spark, root, "installments_payments")).to_df()
 
 
+#: Sums of payments may miss the amount owed by a rounding error.
+HALF_CENT = 0.005
+
+
 def installment_payment_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per loan: how punctually and how fully its instalments were paid.
 
-    An instalment counts as paid when both its due day and its payment day are known; it is late
+    An instalment is a number within a version of the loan's calendar; all payments towards it count
+    together, and the last one says when it was paid. An instalment counts as paid when both its due day and its payment day are known; it is late
     when paid after the due day. ``DAYS_LATE`` is the days paid after the due day (0 when on time),
     ``DAYS_EARLY`` the days before it. Shares and means are over paid instalments and NULL for a
-    loan without any; the amount columns ignore rows whose amounts are missing. One ``groupBy``
-    with algebraic aggregates, so a loan with an outsized payment history only adds partial rows.
+    loan without any; the amount columns ignore rows whose amounts are missing. Both
+    ``groupBy`` steps combine map-side, so a loan with an outsized payment history only adds partial rows.
     """
-    payments = read_table(spark, root, "installments_payments").where(F.col(LOAN).isNotNull())
+    instalments = (
+        read_table(spark, root, "installments_payments")
+        .where(F.col(LOAN).isNotNull())
+        .groupBy(LOAN, "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER")
+        .agg(
+            F.max("DAYS_INSTALMENT").alias("DAYS_INSTALMENT"),
+            F.max("DAYS_ENTRY_PAYMENT").alias("DAYS_ENTRY_PAYMENT"),
+            F.max("AMT_INSTALMENT").alias("AMT_INSTALMENT"),
+            F.sum("AMT_PAYMENT").alias("AMT_PAYMENT"),
+        )
+    )
     due, paid_on = F.col("DAYS_INSTALMENT"), F.col("DAYS_ENTRY_PAYMENT")
     is_paid = due.isNotNull() & paid_on.isNotNull()
     delay = F.when(is_paid, paid_on - due)
@@ -96,14 +113,14 @@ def installment_payment_delay(spark: SparkSession, root: str) -> DataFrame:
     early = F.when(is_paid, F.greatest(-delay, F.lit(0)))
     owed, paid = F.col("AMT_INSTALMENT"), F.col("AMT_PAYMENT")
     amounts_known = owed.isNotNull() & paid.isNotNull()
-    return payments.groupBy(LOAN).agg(
+    return instalments.groupBy(LOAN).agg(
         F.count(F.lit(1)).alias("INSTALMENTS"),
         F.count_if(is_paid).alias("PAID_INSTALMENTS"),
         F.avg(F.when(is_paid, (delay > 0).cast("double"))).alias("LATE_SHARE"),
         F.avg(late).alias("DAYS_LATE_MEAN"),
         F.max(late).alias("DAYS_LATE_MAX"),
         F.avg(early).alias("DAYS_EARLY_MEAN"),
-        F.avg(F.when(amounts_known, (paid < owed).cast("double"))).alias("UNDERPAID_SHARE"),
+        F.avg(F.when(amounts_known, (owed - paid > HALF_CENT).cast("double"))).alias("UNDERPAID_SHARE"),
         F.coalesce(F.sum(F.when(amounts_known, owed - paid)), F.lit(0.0)).alias("AMOUNT_SHORT_SUM"),
     )
 
@@ -150,6 +167,7 @@ def credit_card_frame(cards: DataFrame, vocab: Vocabulary | None = None) -> Fram
 
 
 def credit_card_features(spark: SparkSession, root: str) -> DataFrame:
+    spark = case_sensitive(spark)
     return credit_card_frame(read_table(spark, root, "credit_card_balance")).to_df()
 
 
@@ -267,6 +285,7 @@ def previous_application_frame(prev: DataFrame, pos: DataFrame, payments: DataFr
 
 
 def previous_application_features(spark: SparkSession, root: str) -> DataFrame:
+    spark = case_sensitive(spark)
     return previous_application_frame(
         read_table(spark, root, "previous_application"), read_table(spark, root, "pos_cash_balance"),
         read_table(spark, root, "installments_payments"), read_table(spark, root, "credit_card_balance"),
@@ -279,6 +298,7 @@ def previous_core_frame(prev: DataFrame) -> Frame:
 
 
 def previous_application_core_features(spark: SparkSession, root: str) -> DataFrame:
+    spark = case_sensitive(spark)
     return previous_core_frame(read_table(spark, root, "previous_application")).to_df()
 
 

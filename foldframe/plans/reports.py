@@ -31,7 +31,7 @@ def ext_source_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def write_metrics(report: DataFrame, path: str) -> DataFrame:
     """Write a metrics table (replacing any earlier run) and return it as read back."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.coalesce(1).write.parquet(path)
     return report.sparkSession.read.parquet(path)
 
 

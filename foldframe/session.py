@@ -39,6 +39,20 @@ def build_session(master: str | None = None, app_name: str = "foldframe", **conf
     return builder.getOrCreate()
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session of the same application in which names that differ only in case are different columns.
+
+    One-hot encoding names columns after values, so ``Sold`` and ``sold`` need one each, and only
+    such a session can write both. Settings of ``spark`` carry over; ``spark`` itself stays as it is.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -1,8 +1,8 @@
 """Ingestion of the raw credit tables into typed tables, with a per-table quality report.
 
 Each table is read whole with its declared schema, NaN in double columns becomes NULL, nothing is
-dropped, merged or trimmed, and the result is written under the table's own name, replacing any
-earlier run. The report counts rows, NaN cells, fully repeated rows and rows with a NULL first
+dropped, merged or trimmed, and the result is written under the table's own name. Existing tables
+are never replaced. The report counts rows, NaN cells, fully repeated rows and rows with a NULL first
 column. Counting repeated rows needs one shuffle of the whole table (a distinct over all columns);
 everything else is a single map-side aggregation.
 """
@@ -46,16 +46,18 @@ def ingest_raw_tables(spark: SparkSession, root: str, out_dir: str | None = None
                       source_format: str = "parquet") -> DataFrame:
     """Write the eight tables as typed Parquet tables under ``out_dir`` and report their counts.
 
+    Without ``out_dir`` each call gets a new folder under the session's work folder.
+
     ``source_format`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv`` with a header).
     """
     if source_format not in READERS:
         raise ValueError(f"unknown source format {source_format!r}; use one of {sorted(READERS)}")
-    out_dir = (out_dir or work_path(spark, "tables")).rstrip("/")
+    out_dir = (out_dir or work_path(spark, "tables", unique=True)).rstrip("/")
     reports = []
     for name in TABLES:
         raw = READERS[source_format](spark, root, name)
         path = f"{out_dir}/{name}"
-        nan_to_null(raw).write.mode("overwrite").parquet(path)
+        nan_to_null(raw).write.parquet(path)
         written = spark.read.parquet(path)
         reports.append(_report(raw, written, name))
     return reduce(DataFrame.unionAll, reports)

@@ -9,6 +9,8 @@ a status first seen late simply adds its two columns, false and 0 for credits wi
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,10 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
 
 
 def bureau_balance_stream_features(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the bureau months of ``root`` into a fresh summary table and read it back."""
-    base = work_path(spark, "streams", "bureau_balance", unique=True)
+    """Stream the bureau months of ``root`` into a summary table and read it back.
+
+    The table and the progress belong to ``root``: called again, the job takes in only new files.
+    """
+    base = work_path(spark, "streams", "bureau_balance", sha256(root.encode()).hexdigest()[:16])
     run(spark, stream_source(root, "bureau_balance"), f"{base}/summary", f"{base}/checkpoint")
     return read_summary(spark, f"{base}/summary")

@@ -7,6 +7,8 @@ and the distinct-version count stays exact through the set of versions each loan
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,10 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
 
 
 def installment_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the payments of ``root`` into a fresh per-loan summary table and read it back."""
-    base = work_path(spark, "streams", "installments", unique=True)
+    """Stream the payments of ``root`` into a per-loan summary table and read it back.
+
+    The table and the progress belong to ``root``: called again, the job takes in only new files.
+    """
+    base = work_path(spark, "streams", "installments", sha256(root.encode()).hexdigest()[:16])
     run(spark, stream_source(root, "installments_payments"), f"{base}/summary", f"{base}/checkpoint")
     return read_summary(spark, f"{base}/summary")

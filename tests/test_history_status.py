@@ -88,3 +88,14 @@ def test_applicant_ratio_edges(spark, monkeypatch):
     assert out[2]["CREDIT_TO_INCOME"] is None and out[2]["CREDIT_TO_GOODS"] is None
     assert out[2]["EMPLOYED_TO_AGE"] is None and out[2]["NOT_EMPLOYED"] is True
     assert out[3]["EMPLOYED_TO_AGE"] is None and out[3]["NOT_EMPLOYED"] is None
+
+
+def test_an_instalment_paid_in_two_halves_is_one_instalment(spark, tmp_path):
+    # Made-up payments for this test.
+    spark.createDataFrame(
+        [(1, 9, 1, 1, -30, -31, 100.1, 50.05), (1, 9, 1, 1, -30, -30, 100.1, 50.05)],
+        "SK_ID_PREV bigint, SK_ID_CURR bigint, NUM_INSTALMENT_VERSION bigint, NUM_INSTALMENT_NUMBER bigint, "
+        "DAYS_INSTALMENT bigint, DAYS_ENTRY_PAYMENT bigint, AMT_INSTALMENT double, AMT_PAYMENT double",
+    ).write.parquet(str(tmp_path / "installments_payments.parquet"))
+    row = previous.installment_payment_delay(spark, str(tmp_path)).first()
+    assert (row.INSTALMENTS, row.LATE_SHARE, row.UNDERPAID_SHARE, row.AMOUNT_SHORT_SUM) == (1, 0.0, 0.0, 0.0)
