@@ -8,7 +8,7 @@ before their shuffle, so an applicant with an outsized history costs no extra me
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldframe.operators.aggregate import Rule, aggregate_by_rules, aggregate_by_spec, contains, contains_any, named
@@ -188,3 +188,21 @@ def one_hot_no_null_bureau(spark: SparkSession, root: str) -> DataFrame:
     """Bureau rows one-hot encoded without null indicators: a NULL is false in every dummy."""
     spark = case_sensitive(spark)
     return one_hot(Frame.of(read_table(spark, root, "bureau"), CREDIT), with_nan=False).to_df()
+
+
+def delinquency_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How credits move between payment statuses from one month to the next.
+
+    One row per pair of statuses that occurs, a missing status being one of its own: ``moves`` counts
+    pairs of adjacent months of a credit, ``share`` is their part of all moves from that status. A
+    credit's copied months count once, and a gap between months is no move.
+    """
+    months = read_table(spark, root, "bureau_balance").dropDuplicates([CREDIT, "MONTHS_BALANCE"])
+    in_time = Window.partitionBy(CREDIT).orderBy("MONTHS_BALANCE")
+    later = months.select(
+        F.col("STATUS").alias("from_status"),
+        F.lead("STATUS").over(in_time).alias("to_status"),
+        (F.lead("MONTHS_BALANCE").over(in_time) - F.col("MONTHS_BALANCE")).alias("gap"),
+    )
+    moves = later.where("gap = 1").groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("moves"))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status")))

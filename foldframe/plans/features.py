@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldframe.functions.naming import sanitize_names
+from foldframe.functions.sqltext import select_sql
 from foldframe.operators.frame import Frame
 from foldframe.operators.impute import ImputerState, apply_imputer, fit_imputer
 from foldframe.operators.joins import left_join_all
 from foldframe.plans.applicants import KEY, LABEL, applicant_frame, stacked_applicants
 from foldframe.plans.bureau import bureau_frame
 from foldframe.plans.previous import previous_application_frame, previous_core_frame
-from foldframe.session import materialize
+from foldframe.session import materialize, work_path
 from foldframe.sources.tables import input_fingerprint, read_table
 
 ROOT_SUFFIX = "_bureau"
@@ -81,6 +82,21 @@ def unlabelled(df: DataFrame) -> DataFrame:
     return df.where(F.col(LABEL).isNull())
 
 
+def model_tables(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the feature table as two: ``labelled`` for training and ``unlabelled`` for scoring.
+
+    Both have the same columns and lie under ``path``, or in a new folder of the session's work
+    folder. Returns the rows of both with ``model_table``, the name of their table.
+    """
+    path = path or work_path(spark, "model_tables", unique=True)
+    table = feature_table(spark, root)
+    written = []
+    for name, rows in (("labelled", labelled(table)), ("unlabelled", unlabelled(table))):
+        rows.write.parquet(f"{path}/{name}")
+        written.append(select_sql(spark.read.parquet(f"{path}/{name}"), [f"'{name}' AS model_table", "*"]))
+    return written[0].unionByName(written[1])
+
+
 ANNUITY_COLUMNS = ["AMT_ANNUITY", "AMT_ANNUITY_SUM", "AMT_ANNUITY_MEAN", "AMT_ANNUITY_MEAN_bureau", "AMT_ANNUITY_MEDIAN"]
 
 

@@ -32,6 +32,7 @@ QUERIES = {
     "ext_source_report": reports.ext_source_report,
     "joined_bureau_features_imputed": bureau.joined_bureau_features_imputed,
     "approx_distinct_versions": previous.approx_distinct_versions,
+    "delinquency_roll_rates": bureau.delinquency_roll_rates,
     "installment_payment_delay": previous.installment_payment_delay,
     "bureau_balance_recent_status": bureau.bureau_balance_recent_status,
     "applicant_payment_behaviour": previous.applicant_payment_behaviour,
