@@ -5,8 +5,8 @@ gives false and ``nunique`` gives 0, while ``min``, ``max``, ``mean`` and ``medi
 ``size`` counts rows, missing values included. Booleans sum to the number of true values and
 average to the share of true values.
 
-``median`` is exact; it is not built here but by :mod:`foldframe.operators.median`, which keeps a
-hot group from landing whole in one task.
+``median`` is exact. That of a boolean follows from two counts; that of numbers is not built here but
+by :mod:`foldframe.operators.median`, which keeps a hot group from landing whole in one task.
 """
 
 from __future__ import annotations
@@ -30,11 +30,6 @@ def kind_of(data_type) -> str:
     raise TypeError(f"unsupported feature type {data_type}")
 
 
-def as_number(c: str, kind: str) -> str:
-    """SQL for the numeric value of ``c`` (booleans read as 1 and 0)."""
-    return f"CAST({c} AS DOUBLE)" if kind == BOOL else c
-
-
 def output_kind(fn: str, kind: str) -> str:
     if fn in ("min", "max"):
         return kind
@@ -69,6 +64,6 @@ def aggregate(fn: str, c: str, kind: str) -> str:
     if fn == "any":
         truth = c if kind == BOOL else f"({c} != 0)"
         return f"coalesce(bool_or({truth}), false)"
-    if fn == "median":
-        return f"median(CAST({c} AS DOUBLE))"
+    if fn == "median" and kind == BOOL:
+        return f"CASE WHEN count({c}) > 0 THEN (sign(2 * count_if({c}) - count({c})) + 1) / 2 END"
     raise ValueError(f"unknown aggregate {fn!r}")

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from foldframe.functions.aggregates import aggregate, as_number, output_kind
+from foldframe.functions.aggregates import BOOL, aggregate, output_kind
 from foldframe.functions.naming import agg_name, internal_name
+from foldframe.functions.sqltext import ident, select_sql
 from foldframe.operators.frame import Feature, Frame
-from foldframe.operators.median import HOT_THRESHOLD, aggregate_with_medians
+from foldframe.operators.median import aggregate_with_medians
 
 Predicate = Callable[[Feature], bool]
 
@@ -75,7 +76,6 @@ def group_aggregate(
     frame: Frame,
     key: str,
     spec: list[tuple[Feature, tuple[str, ...]]],
-    hot_threshold: int = HOT_THRESHOLD,
 ) -> Frame:
     """Aggregate ``frame`` per ``key`` (rows with a NULL key are dropped)."""
     aggs, medians, feats = [], [], []
@@ -83,18 +83,18 @@ def group_aggregate(
         for fn in fns:
             out = Feature(agg_name(feat.name, fn), internal_name(), output_kind(fn, feat.kind), fn)
             feats.append(out)
-            if fn == "median":
-                medians.append((out.col, as_number(feat.sql, feat.kind)))
+            if fn == "median" and feat.kind != BOOL:
+                medians.append((out.col, feat.sql))
             else:
                 aggs.append(f"{aggregate(fn, feat.sql, feat.kind)} AS {out.sql}")
-    rows = frame.df.where(F.col(key).isNotNull())
-    df = aggregate_with_medians(rows, key, aggs, medians, hot_threshold=hot_threshold)
+    used = select_sql(frame.df, [ident(key)] + [feat.sql for feat, _ in spec])
+    df = aggregate_with_medians(used.where(F.col(key).isNotNull()), key, aggs, medians)
     return Frame(df, [key], feats)
 
 
-def aggregate_by_rules(frame: Frame, key: str, rules: list[Rule], hot_threshold: int = HOT_THRESHOLD) -> Frame:
-    return group_aggregate(frame, key, spec_from_rules(frame.features, rules), hot_threshold)
+def aggregate_by_rules(frame: Frame, key: str, rules: list[Rule]) -> Frame:
+    return group_aggregate(frame, key, spec_from_rules(frame.features, rules))
 
 
-def aggregate_by_spec(frame: Frame, key: str, spec: dict[str, list[str]], hot_threshold: int = HOT_THRESHOLD) -> Frame:
-    return group_aggregate(frame, key, [(frame.feature(n), tuple(fns)) for n, fns in spec.items()], hot_threshold)
+def aggregate_by_spec(frame: Frame, key: str, spec: dict[str, list[str]]) -> Frame:
+    return group_aggregate(frame, key, [(frame.feature(n), tuple(fns)) for n, fns in spec.items()])

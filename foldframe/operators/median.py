@@ -1,127 +1,63 @@
-"""Exact per-group medians that stay distributed when one group holds a large share of the rows.
+"""Exact per-group medians that stay distributed however many rows a group has.
 
-Spark's exact ``median`` keeps every value of a group in one aggregation buffer. That is fine for
-ordinary groups, but one applicant may own a third of all earlier applications, and its buffer
-would then have to fit in one task. The plan here:
+Spark's exact ``median`` keeps every value of a group in one aggregation buffer, and one applicant
+may own a third of all earlier applications. Here no group is ever gathered:
 
-1. Count rows per key (partial aggregation, so a hot key costs nothing extra) and take the keys
-   above ``hot_threshold`` rows, at most ``max_hot`` of them: a size-bounded set that is safe to
-   broadcast.
-2. Ordinary keys: one ``groupBy`` computing every aggregate and Spark's exact ``median``; each
-   buffer holds at most ``hot_threshold`` values, or the ``max_hot``-th largest group's size.
-3. Hot keys: the ordinary aggregates by partial aggregation, and each median by bracketing. A
-   ``percentile_approx`` sketch (mergeable, so also partially aggregated) gives two values whose
-   ranks surely enclose the middle; one counting pass verifies that and counts the values below
-   the bracket; only the distinct values inside the bracket, with their multiplicities, are
-   ranked with a window. The bracket holds about ``8 / accuracy`` of the group.
+1. Count each (key, column, value), combined map-side, so a value repeated very often costs one row.
+2. Range-partition the counts by (key, column, value) and write them once. A large group then covers
+   many partitions, each holding one stretch of its values.
+3. Add up the counts per group and partition. Running totals over these few numbers tell which
+   partitions hold the middle ranks; only their stretches are ranked value by value.
 
-The result equals ``median`` (the mean of the two middle values for an even count) for every
-group, NULL for a group without values.
+The result equals ``median``: the mean of the two middle values for an even count, NULL for a group
+without values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldframe.functions.sqltext import ident, select_sql
+from foldframe.session import materialize
 
-HOT_THRESHOLD = 50_000
-MAX_HOT = 1_000
-ACCURACY = 20_000
 
-
-def hot_keys(df: DataFrame, key: str, hot_threshold: int = HOT_THRESHOLD, max_hot: int = MAX_HOT) -> DataFrame | None:
-    """Keys with more than ``hot_threshold`` rows, at most ``max_hot`` of the largest; None if none."""
-    rows = (
-        df.groupBy(key).count()
-        .where(F.col("count") > hot_threshold)
-        .orderBy(F.col("count").desc(), F.col(key))
-        .limit(max_hot)
-        .select(key)
-        .collect()
-    )
-    if not rows:
-        return None
-    spark = df.sparkSession
-    schema = df.select(key).schema
-    return spark.createDataFrame([tuple(r) for r in rows], schema)
-
-
-def _hot_medians(rows: DataFrame, key: str, medians: list[tuple[str, str]], accuracy: int) -> DataFrame:
-    """Exact medians for the (few, large) groups in ``rows``: one output row per key."""
+def exact_medians(rows: DataFrame, key: str, medians: list[tuple[str, str]]) -> DataFrame:
+    """One row per key with any value: the median of each (alias, SQL value expression)."""
     packed = ", ".join(f"named_struct('i', {i}, 'v', CAST({e} AS DOUBLE))" for i, (_, e) in enumerate(medians))
-    values = select_sql(rows, [ident(key), f"inline(array({packed}))"], ).where(F.col("v").isNotNull())
-    margin = 3.0 / accuracy
-    brackets = values.groupBy(key, "i").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"),
-    ).select(key, "i", "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-    # One row per (hot key, median column): bounded by max_hot x columns, so broadcast is safe.
-    brackets = brackets.withColumns({
-        "r1": F.floor((F.col("n") + 1) / 2).cast("bigint"),
-        "r2": (F.floor(F.col("n") / 2) + 1).cast("bigint"),
-    })
-    checked = (
-        values.join(F.broadcast(brackets), [key, "i"])
-        .groupBy(key, "i", "n", "lo", "hi", "r1", "r2")
-        .agg(F.count_if(F.col("v") < F.col("lo")).alias("below"),
-             F.count_if(F.col("v") <= F.col("hi")).alias("upto"))
-    )
-    # A bracket that misses the middle (the sketch's rank error bound makes this rare) widens to
-    # the whole group, which keeps the answer exact.
-    ok = (F.col("below") < F.col("r1")) & (F.col("upto") >= F.col("r2"))
-    bounds = checked.select(
-        key, "i", "r1", "r2",
-        F.when(ok, F.col("lo")).alias("lo"),
-        F.when(ok, F.col("hi")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0).cast("bigint")).alias("below"),
-    )
-    inside = (F.col("lo").isNull() | (F.col("v") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("v") <= F.col("hi")))
-    candidates = (
-        values.join(F.broadcast(bounds), [key, "i"])
-        .where(inside)
-        .groupBy(key, "i", "v", "below", "r1", "r2")
-        .agg(F.count(F.lit(1)).alias("m"))
-    )
-    w = Window.partitionBy(key, "i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = candidates.withColumn("last", F.col("below") + F.sum("m").over(w))
-    ranked = ranked.withColumn("first", F.col("last") - F.col("m") + 1)
-
-    def at(rank: str) -> Column:
-        return F.max(F.when((F.col("first") <= F.col(rank)) & (F.col(rank) <= F.col("last")), F.col("v")))
-
-    per_column = ranked.groupBy(key, "i").agg(((at("r1") + at("r2")) / 2).alias("median"))
-    pivot = [f"max(CASE WHEN i = {i} THEN median END) AS {ident(alias)}" for i, (alias, _) in enumerate(medians)]
-    return select_sql(per_column, [ident(key)] + pivot, group_by=[ident(key)])
-
-
-def aggregate_with_medians(
-    df: DataFrame,
-    key: str,
-    aggs: list[str],
-    medians: list[tuple[str, str]],
-    hot_threshold: int = HOT_THRESHOLD,
-    max_hot: int = MAX_HOT,
-    accuracy: int = ACCURACY,
-) -> DataFrame:
-    """``GROUP BY key`` with the SQL aggregates ``aggs`` and exact medians that survive a hot key.
+    values = select_sql(rows, [ident(key), f"inline(array({packed}))"]).where("v IS NOT NULL")
+    counts = values.groupBy(key, "i", "v").agg(F.count(F.lit(1)).alias("m"))
+    placed = materialize(counts.repartitionByRange(key, "i", "v").withColumn("part", F.spark_partition_id()))
+
+    group = Window.partitionBy(key, "i")
+    earlier = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = placed.groupBy(key, "i", "part").agg(F.sum("m").alias("n")).select(
+        key, "i", "part", "n",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("n").over(group).alias("total"),
+    ).selectExpr(ident(key), "i", "part", "n", "before", "(total + 1) DIV 2 AS lower", "total DIV 2 + 1 AS upper")
+    middle = stretches.where("before < upper AND before + n >= lower").drop("n")
+
+    running = Window.partitionBy(key, "i", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(middle, [key, "i", "part"]).withColumn("last", F.col("before") + F.sum("m").over(running))
+    # Each of the two middle ranks gives half of its value; for an odd count they are the same rank.
+    halves = ranked.selectExpr(
+        ident(key), "i", "v / 2 AS half",
+        "CAST(lower > last - m AND lower <= last AS INT) + CAST(upper > last - m AND upper <= last AS INT) AS hits",
+    ).where("hits > 0")
+    pivot = [f"sum(CASE WHEN i = {i} THEN half * hits END) AS {ident(a)}" for i, (a, _) in enumerate(medians)]
+    return select_sql(halves, [ident(key)] + pivot, group_by=[ident(key)])
+
+
+def aggregate_with_medians(df: DataFrame, key: str, aggs: list[str], medians: list[tuple[str, str]]) -> DataFrame:
+    """``GROUP BY key`` with the SQL aggregates ``aggs`` and exact medians.
 
     ``aggs`` are aliased SQL aggregate expressions; ``medians`` are (alias, SQL value expression)
-    pairs. Rows with a NULL key must be removed by the caller.
+    pairs. Rows with a NULL key must be removed by the caller. With medians, ``df`` is written
+    once first, since two aggregations read it.
     """
     k = ident(key)
     if not medians:
         return select_sql(df, [k] + aggs, group_by=[k])
-    exact = [f"median(CAST({e} AS DOUBLE)) AS {ident(a)}" for a, e in medians]
-    hot = hot_keys(df, key, hot_threshold, max_hot)
-    if hot is None:
-        return select_sql(df, [k] + aggs + exact, group_by=[k])
-    cold = select_sql(df.join(F.broadcast(hot), key, "left_anti"), [k] + aggs + exact, group_by=[k])
-    hot_rows = df.join(F.broadcast(hot), key, "left_semi")
-    hot_meds = _hot_medians(hot_rows, key, medians, accuracy)
-    if aggs:
-        hot_part = select_sql(hot_rows, [k] + aggs, group_by=[k]).join(hot_meds, key, "left")
-    else:
-        hot_part = hot.join(hot_meds, key, "left")
-    return cold.unionByName(hot_part)
+    rows = materialize(df)
+    return select_sql(rows, [k] + aggs, group_by=[k]).join(exact_medians(rows, key, medians), key, "left")

@@ -97,20 +97,11 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
 
 
 def materialize(df):
-    """Cut a long lineage: checkpoint into the shared folder when one is configured.
+    """Write ``df`` once as Parquet to the shared folder and read it back.
 
-    Without a configured folder the rows are persisted on executors instead; a lost executor's
-    blocks are then recomputed from lineage, which is slower but still correct.
+    This cuts a long lineage and survives lost executors; later readers load only the columns they
+    use. The column names must differ in more than case.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ensure_checkpoint_dir(spark)
-    except RuntimeError:
-        return cached
-    # The cache keeps the checkpoint write from computing the plan a second time.
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = work_path(df.sparkSession, "tables", unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
