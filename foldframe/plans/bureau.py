@@ -17,7 +17,7 @@ from foldframe.operators.frame import Frame
 from foldframe.operators.impute import expand_nullable_flags, fill_with_means
 from foldframe.operators.joins import left_join
 from foldframe.plans.applicants import KEY, stacked_applicants
-from foldframe.session import case_sensitive
+from foldframe.session import case_sensitive, materialize
 from foldframe.sources.tables import read_table
 
 CREDIT = "SK_ID_BUREAU"
@@ -174,6 +174,8 @@ def joined_bureau_features_imputed(spark: SparkSession, root: str) -> DataFrame:
     applicants = Frame.of(stacked_applicants(spark, root).select(KEY), KEY)
     joined = left_join(applicants, bureau, KEY, "_bureau", origin="joined")
     joined = joined.select(IMPUTED_BUREAU_COLUMNS + ["STATUS_nan_ANY_ANY"])
+    # Written once: the means and the filled table both read it.
+    joined = Frame(materialize(joined.df), joined.keys, joined.features)
     filled = fill_with_means(joined, IMPUTED_BUREAU_COLUMNS)
     return expand_nullable_flags(filled, ["STATUS_nan_ANY_ANY"]).to_df()
 
