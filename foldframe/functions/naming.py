@@ -27,9 +27,19 @@ def agg_name(column: str, fn: str) -> str:
     return f"{column}_{fn.upper()}"
 
 
-def dummy_name(column: str, level: str | None) -> str:
-    """Name of a one-hot column: ``<column>_<value>``, or ``<column>_nan`` for the null indicator."""
-    return f"{column}_{'nan' if level is None else level}"
+def dummy_names(column: str, levels: list[str], with_nan: bool = True) -> dict[str | None, str]:
+    """Names of a column's one-hot columns: ``<column>_<value>``, and ``<column>_nan`` for NULL.
+
+    Where the text ``nan`` is itself a value, its column is called ``<column>_nan_text``, with as many
+    ``_text`` more as it takes to differ from the other values' names.
+    """
+    names: dict[str | None, str] = {level: f"{column}_{level}" for level in levels}
+    if with_nan:
+        if "nan" in names:
+            while names["nan"] in {f"{column}_{level}" for level in levels}:
+                names["nan"] += "_text"
+        names[None] = f"{column}_nan"
+    return names
 
 
 def clean_name(name: str) -> str:

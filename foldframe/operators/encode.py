@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from foldframe.functions.aggregates import BOOL, STRING
-from foldframe.functions.naming import dummy_name, internal_name
+from foldframe.functions.naming import dummy_names, internal_name
 from foldframe.functions.sqltext import ident, select_sql, string_literal
 from foldframe.operators.frame import Feature, Frame
 
@@ -57,10 +57,8 @@ def string_features(frame: Frame) -> list[str]:
 
 def dummy_expressions(c: str, name: str, levels: list[str], with_nan: bool) -> list[tuple[str, str]]:
     """(public name, SQL) for each dummy of the text expression ``c``."""
-    out = [(dummy_name(name, v), f"({c} <=> {string_literal(v)})") for v in levels]
-    if with_nan:
-        out.append((dummy_name(name, None), f"({c} IS NULL)"))
-    return out
+    return [(public, f"({c} IS NULL)" if level is None else f"({c} <=> {string_literal(level)})")
+            for level, public in dummy_names(name, levels, with_nan).items()]
 
 
 def one_hot(frame: Frame, vocab: Vocabulary | None = None, with_nan: bool = True,

@@ -39,20 +39,26 @@ def build_session(master: str | None = None, app_name: str = "foldframe", **conf
     return builder.getOrCreate()
 
 
-def case_sensitive(spark: SparkSession) -> SparkSession:
-    """A session of the same application in which names that differ only in case are different columns.
-
-    One-hot encoding names columns after values, so ``Sold`` and ``sold`` need one each, and only
-    such a session can write both. Settings of ``spark`` carry over; ``spark`` itself stays as it is.
-    """
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session of the same application with some settings changed; ``spark`` itself stays as it is."""
     own = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key):
             own.conf.set(key, value)
-    own.conf.set("spark.sql.caseSensitive", "true")
+    for key, value in settings.items():
+        own.conf.set(key, value)
     return own
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session in which names that differ only in case are different columns.
+
+    One-hot encoding names columns after values, so ``Sold`` and ``sold`` need one each, and only
+    such a session can write both.
+    """
+    return with_settings(spark, {"spark.sql.caseSensitive": "true"})
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -66,14 +72,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext`` checkpoints go to the configured shared folder; return it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def shared_root(spark: SparkSession) -> str:
     """Where jobs write their tables: the checkpoint folder.
 

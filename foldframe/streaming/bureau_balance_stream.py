@@ -14,7 +14,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldframe.functions.naming import dummy_name
+from foldframe.functions.naming import dummy_names
 from foldframe.functions.sqltext import ident, select_sql, string_literal
 from foldframe.session import work_path
 from foldframe.sources.tables import schema_of
@@ -33,8 +33,8 @@ def per_status(months: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, source: str, summary_path: str, checkpoint: str,
         max_files_per_trigger: int | None = None) -> None:
-    run_stream(spark, source, schema_of("bureau_balance"), per_status, summary_path, checkpoint,
-               max_files_per_trigger)
+    run_stream(spark, source, schema_of("bureau_balance"), per_status, [CREDIT, "STATUS"], summary_path,
+               checkpoint, max_files_per_trigger)
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
@@ -43,9 +43,8 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     statuses = sorted(r["STATUS"] for r in long.select("STATUS").where("STATUS IS NOT NULL").distinct().collect())
     exprs = [ident(CREDIT), "min(first_month) AS MONTHS_BALANCE_MIN", "max(last_month) AS MONTHS_BALANCE_MAX",
              "CAST(sum(months) AS BIGINT) AS MONTHS_BALANCE_SIZE"]
-    levels = [(v, f"STATUS <=> {string_literal(v)}") for v in statuses] + [(None, "STATUS IS NULL")]
-    for value, cond in levels:
-        name = dummy_name("STATUS", value)
+    for value, name in dummy_names("STATUS", statuses).items():
+        cond = "STATUS IS NULL" if value is None else f"STATUS <=> {string_literal(value)}"
         exprs.append(f"coalesce(bool_or({cond}), false) AS {ident(name + '_ANY')}")
         exprs.append(f"CAST(coalesce(sum(CASE WHEN {cond} THEN months END), 0) AS BIGINT) AS {ident(name + '_SUM')}")
     return select_sql(long, exprs, group_by=[ident(CREDIT)])

@@ -45,7 +45,7 @@ def without_nan(payments: DataFrame) -> DataFrame:
 def run(spark: SparkSession, source: str, summary_path: str, checkpoint: str,
         max_files_per_trigger: int | None = None) -> None:
     run_stream(spark, source, schema_of("installments_payments"), lambda df: per_loan(without_nan(df)),
-               summary_path, checkpoint, max_files_per_trigger)
+               [LOAN], summary_path, checkpoint, max_files_per_trigger)
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ per key, the row of the latest batch: a merge-on-read upsert that never rewrites
 
 ``compact`` bounds the read cost of a long-running stream: it writes the current rows as a snapshot
 covering every completed batch so far (``_snapshots/upto=<id>``, ignored by the batch listing since
-its name starts with an underscore). Readers then take the newest complete snapshot plus only the
+its name starts with an underscore). A running stream takes one every ``COMPACT_EVERY`` batches. Readers then take the newest complete snapshot plus only the
 batch folders after it, which partition pruning selects without opening the older ones.
 """
 
@@ -19,11 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldframe.session import with_settings
+from foldframe.sources.files import exists, names_in
 from foldframe.sources.tables import table_path
 
 BATCH = "batch"
 SNAPSHOTS = "_snapshots"
 SUCCESS = "_SUCCESS"
+COMPACT_EVERY = 50
+
+# Keeps the state of all groups on the executors' disks rather than in their memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 def stream_source(root: str, name: str) -> str:
@@ -32,26 +39,29 @@ def stream_source(root: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def upsert_batches(summary_path: str):
+def upsert_batches(summary_path: str, keys: list[str], compact_every: int = COMPACT_EVERY):
     """A ``foreachBatch`` function writing each batch's updated rows as its own version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{summary_path}/{BATCH}={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, summary_path, keys)
 
     return write
 
 
-def run_stream(spark: SparkSession, source: str, schema: StructType, aggregate, summary_path: str,
-               checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def run_stream(spark: SparkSession, source: str, schema: StructType, aggregate, keys: list[str],
+               summary_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+               compact_every: int = COMPACT_EVERY) -> None:
     """Process every file available under ``source`` and stop; resumable from ``checkpoint``."""
-    reader = spark.readStream.schema(schema)
+    reader = with_settings(spark, STATE_STORE).readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     updates = aggregate(reader.parquet(source))
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batches(summary_path))
+        .foreachBatch(upsert_batches(summary_path, keys, compact_every))
         .trigger(availableNow=True)
         .start()
     )
@@ -60,18 +70,8 @@ def run_stream(spark: SparkSession, source: str, schema: StructType, aggregate,
 
 def _completed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Ids of the ``<prefix>=<id>`` subfolders of ``folder`` whose write finished (``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "=") \
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return sorted(int(name.split("=", 1)[1]) for name in names_in(spark, folder)
+                  if name.startswith(prefix + "=") and exists(spark, f"{folder}/{name}/{SUCCESS}"))
 
 
 def _versions(spark: SparkSession, summary_path: str) -> DataFrame:

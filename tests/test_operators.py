@@ -139,3 +139,10 @@ def test_unknown_drop_is_an_error(spark, n):
     frame = Frame.of(spark.createDataFrame([(1, 2)], "k bigint, v bigint"), "k")
     with pytest.raises(KeyError):
         frame.drop(["missing"] * n)
+
+
+def test_the_text_nan_and_nulls_are_counted_apart(spark):
+    rows = [(1, "nan"), (1, None), (1, None), (1, "nan_text")]
+    encoded = one_hot(Frame.of(spark.createDataFrame(rows, "k bigint, s string"), "k"))
+    counts = aggregate_by_spec(encoded, "k", {name: ["sum"] for name in encoded.names()}).to_df().first()
+    assert counts.asDict() == {"k": 1, "s_nan_SUM": 2, "s_nan_text_SUM": 1, "s_nan_text_text_SUM": 1}

@@ -4,8 +4,10 @@ import pyarrow.parquet as pq
 
 from foldframe.plans.bureau import bureau_balance_features
 from foldframe.plans.previous import installment_frame
+from foldframe.sources.files import names_in
 from foldframe.sources.tables import nan_to_null, schema_of, table_path
 from foldframe.streaming import bureau_balance_stream, installment_stream
+from foldframe.streaming.summaries import run_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -76,3 +78,16 @@ def test_compacted_summary_reads_the_same(spark, tmp_path):
                                          .parquet(table_path(root, "installments_payments")))).to_df().toPandas()
     assert sorted(got.columns) == sorted(want.columns)
     assert_same_rows(got, want)
+
+
+def test_running_stream_compacts_by_itself(spark, tmp_path):
+    source, summary = tmp_path / "in", str(tmp_path / "summary")
+    source.mkdir()
+    table = pq.read_table(table_path(data_dir("odd"), "bureau_balance"))
+    _deliver(table, source, 5, 0, 5)
+    keys = [bureau_balance_stream.CREDIT, "STATUS"]
+    run_stream(spark, str(source), schema_of("bureau_balance"), bureau_balance_stream.per_status, keys, summary,
+               str(tmp_path / "cp"), max_files_per_trigger=1, compact_every=2)
+    assert "upto=3" in names_in(spark, f"{summary}/_snapshots")
+    got = bureau_balance_stream.read_summary(spark, summary).toPandas()
+    assert_same_rows(got, bureau_balance_features(spark, data_dir("odd")).toPandas())
