@@ -8,60 +8,57 @@ poison ``avg``, ``max`` and ``sum`` for the whole group.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from foldframe.functions.sqltext import ident, select_sql
-
-# The 14 building measures; each appears as <B>_AVG, <B>_MODE and <B>_MEDI in the applicant table.
-BUILDING_MEASURES = [
-    "APARTMENTS", "BASEMENTAREA", "YEARS_BEGINEXPLUATATION", "YEARS_BUILD", "COMMONAREA",
-    "ELEVATORS", "ENTRANCES", "FLOORSMAX", "FLOORSMIN", "LANDAREA", "LIVINGAPARTMENTS",
-    "LIVINGAREA", "NONLIVINGAPARTMENTS", "NONLIVINGAREA",
-]
-
-
-def _applicant_columns(with_label: bool) -> list[tuple[str, str]]:
-    cols: list[tuple[str, str]] = [("SK_ID_CURR", "bigint")]
-    if with_label:
-        cols.append(("TARGET", "bigint"))
-    cols += [(c, "string") for c in ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"]]
-    cols += [("CNT_CHILDREN", "bigint")]
-    cols += [(c, "double") for c in ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE"]]
-    cols += [(c, "string") for c in ["NAME_TYPE_SUITE", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE",
-                                       "NAME_FAMILY_STATUS", "NAME_HOUSING_TYPE"]]
-    cols += [(c, "double") for c in ["REGION_POPULATION_RELATIVE", "DAYS_BIRTH", "DAYS_EMPLOYED",
-                                       "DAYS_REGISTRATION", "DAYS_ID_PUBLISH", "OWN_CAR_AGE"]]
-    cols += [(c, "bigint") for c in ["FLAG_MOBIL", "FLAG_EMP_PHONE", "FLAG_WORK_PHONE", "FLAG_CONT_MOBILE",
-                                       "FLAG_PHONE", "FLAG_EMAIL"]]
-    cols += [("OCCUPATION_TYPE", "string")]
-    cols += [(c, "bigint") for c in ["CNT_FAM_MEMBERS", "REGION_RATING_CLIENT", "REGION_RATING_CLIENT_W_CITY"]]
-    cols += [("WEEKDAY_APPR_PROCESS_START", "string"), ("HOUR_APPR_PROCESS_START", "bigint")]
-    cols += [(c, "bigint") for c in ["REG_REGION_NOT_LIVE_REGION", "REG_REGION_NOT_WORK_REGION",
-                                       "LIVE_REGION_NOT_WORK_REGION", "REG_CITY_NOT_LIVE_CITY",
-                                       "REG_CITY_NOT_WORK_CITY", "LIVE_CITY_NOT_WORK_CITY"]]
-    cols += [("ORGANIZATION_TYPE", "string")]
-    cols += [(c, "double") for c in ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]]
-    for suffix in ["AVG", "MODE", "MEDI"]:
-        cols += [(f"{b}_{suffix}", "double") for b in BUILDING_MEASURES]
-    cols += [("FONDKAPREMONT_MODE", "string"), ("HOUSETYPE_MODE", "string"), ("TOTALAREA_MODE", "double"),
-             ("WALLSMATERIAL_MODE", "string"), ("EMERGENCYSTATE_MODE", "string")]
-    cols += [(c, "double") for c in ["OBS_30_CNT_SOCIAL_CIRCLE", "DEF_30_CNT_SOCIAL_CIRCLE",
-                                       "OBS_60_CNT_SOCIAL_CIRCLE", "DEF_60_CNT_SOCIAL_CIRCLE",
-                                       "DAYS_LAST_PHONE_CHANGE"]]
-    cols += [(f"FLAG_DOCUMENT_{i}", "bigint") for i in range(2, 22)]
-    cols += [(f"AMT_REQ_CREDIT_BUREAU_{p}", "double") for p in ["HOUR", "DAY", "WEEK", "MON", "QRT", "YEAR"]]
-    return cols
-
-
-def _ddl(cols: list[tuple[str, str]]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in cols)
-
-
-# Column lists of the history tables, in stored order.
+from foldframe.sources.files import exists
+
+# Columns that labelled and unlabelled applicants share, after the key and, for the labelled, the label.
+APPLICANT_COLUMNS = (
+    "NAME_CONTRACT_TYPE string, CODE_GENDER string, FLAG_OWN_CAR string, FLAG_OWN_REALTY string, "
+    "CNT_CHILDREN bigint, AMT_INCOME_TOTAL double, AMT_CREDIT double, AMT_ANNUITY double, "
+    "AMT_GOODS_PRICE double, NAME_TYPE_SUITE string, NAME_INCOME_TYPE string, NAME_EDUCATION_TYPE string, "
+    "NAME_FAMILY_STATUS string, NAME_HOUSING_TYPE string, REGION_POPULATION_RELATIVE double, "
+    "DAYS_BIRTH double, DAYS_EMPLOYED double, DAYS_REGISTRATION double, DAYS_ID_PUBLISH double, "
+    "OWN_CAR_AGE double, FLAG_MOBIL bigint, FLAG_EMP_PHONE bigint, FLAG_WORK_PHONE bigint, "
+    "FLAG_CONT_MOBILE bigint, FLAG_PHONE bigint, FLAG_EMAIL bigint, OCCUPATION_TYPE string, "
+    "CNT_FAM_MEMBERS bigint, REGION_RATING_CLIENT bigint, REGION_RATING_CLIENT_W_CITY bigint, "
+    "WEEKDAY_APPR_PROCESS_START string, HOUR_APPR_PROCESS_START bigint, REG_REGION_NOT_LIVE_REGION bigint, "
+    "REG_REGION_NOT_WORK_REGION bigint, LIVE_REGION_NOT_WORK_REGION bigint, REG_CITY_NOT_LIVE_CITY bigint, "
+    "REG_CITY_NOT_WORK_CITY bigint, LIVE_CITY_NOT_WORK_CITY bigint, ORGANIZATION_TYPE string, "
+    "EXT_SOURCE_1 double, EXT_SOURCE_2 double, EXT_SOURCE_3 double, APARTMENTS_AVG double, "
+    "BASEMENTAREA_AVG double, YEARS_BEGINEXPLUATATION_AVG double, YEARS_BUILD_AVG double, "
+    "COMMONAREA_AVG double, ELEVATORS_AVG double, ENTRANCES_AVG double, FLOORSMAX_AVG double, "
+    "FLOORSMIN_AVG double, LANDAREA_AVG double, LIVINGAPARTMENTS_AVG double, LIVINGAREA_AVG double, "
+    "NONLIVINGAPARTMENTS_AVG double, NONLIVINGAREA_AVG double, APARTMENTS_MODE double, "
+    "BASEMENTAREA_MODE double, YEARS_BEGINEXPLUATATION_MODE double, YEARS_BUILD_MODE double, "
+    "COMMONAREA_MODE double, ELEVATORS_MODE double, ENTRANCES_MODE double, FLOORSMAX_MODE double, "
+    "FLOORSMIN_MODE double, LANDAREA_MODE double, LIVINGAPARTMENTS_MODE double, LIVINGAREA_MODE double, "
+    "NONLIVINGAPARTMENTS_MODE double, NONLIVINGAREA_MODE double, APARTMENTS_MEDI double, "
+    "BASEMENTAREA_MEDI double, YEARS_BEGINEXPLUATATION_MEDI double, YEARS_BUILD_MEDI double, "
+    "COMMONAREA_MEDI double, ELEVATORS_MEDI double, ENTRANCES_MEDI double, FLOORSMAX_MEDI double, "
+    "FLOORSMIN_MEDI double, LANDAREA_MEDI double, LIVINGAPARTMENTS_MEDI double, LIVINGAREA_MEDI double, "
+    "NONLIVINGAPARTMENTS_MEDI double, NONLIVINGAREA_MEDI double, FONDKAPREMONT_MODE string, "
+    "HOUSETYPE_MODE string, TOTALAREA_MODE double, WALLSMATERIAL_MODE string, EMERGENCYSTATE_MODE string, "
+    "OBS_30_CNT_SOCIAL_CIRCLE double, DEF_30_CNT_SOCIAL_CIRCLE double, OBS_60_CNT_SOCIAL_CIRCLE double, "
+    "DEF_60_CNT_SOCIAL_CIRCLE double, DAYS_LAST_PHONE_CHANGE double, FLAG_DOCUMENT_2 bigint, "
+    "FLAG_DOCUMENT_3 bigint, FLAG_DOCUMENT_4 bigint, FLAG_DOCUMENT_5 bigint, FLAG_DOCUMENT_6 bigint, "
+    "FLAG_DOCUMENT_7 bigint, FLAG_DOCUMENT_8 bigint, FLAG_DOCUMENT_9 bigint, FLAG_DOCUMENT_10 bigint, "
+    "FLAG_DOCUMENT_11 bigint, FLAG_DOCUMENT_12 bigint, FLAG_DOCUMENT_13 bigint, FLAG_DOCUMENT_14 bigint, "
+    "FLAG_DOCUMENT_15 bigint, FLAG_DOCUMENT_16 bigint, FLAG_DOCUMENT_17 bigint, FLAG_DOCUMENT_18 bigint, "
+    "FLAG_DOCUMENT_19 bigint, FLAG_DOCUMENT_20 bigint, FLAG_DOCUMENT_21 bigint, "
+    "AMT_REQ_CREDIT_BUREAU_HOUR double, AMT_REQ_CREDIT_BUREAU_DAY double, AMT_REQ_CREDIT_BUREAU_WEEK double, "
+    "AMT_REQ_CREDIT_BUREAU_MON double, AMT_REQ_CREDIT_BUREAU_QRT double, AMT_REQ_CREDIT_BUREAU_YEAR double"
+)
+
+# Column lists of the tables, in stored order.
 SCHEMAS: dict[str, str] = {
-    "application_train": _ddl(_applicant_columns(with_label=True)),
-    "application_test": _ddl(_applicant_columns(with_label=False)),
+    "application_train": f"SK_ID_CURR bigint, TARGET bigint, {APPLICANT_COLUMNS}",
+    "application_test": f"SK_ID_CURR bigint, {APPLICANT_COLUMNS}",
     "bureau": (
         "SK_ID_BUREAU bigint, SK_ID_CURR bigint, CREDIT_ACTIVE string, CREDIT_CURRENCY string, "
         "DAYS_CREDIT bigint, CREDIT_DAY_OVERDUE bigint, DAYS_CREDIT_ENDDATE bigint, DAYS_ENDDATE_FACT bigint, "
@@ -159,26 +156,14 @@ def read_tables(spark: SparkSession, root: str, names: list[str] | None = None)
 
 
 def input_fingerprint(spark: SparkSession, root: str, names: list[str] | None = None) -> str:
-    """A digest of the tables' files (path, size, modification time), read from file metadata only.
+    """A digest of the tables' files (path, size, modification time); their content is not read.
 
     Saved models and reused intermediates are keyed by it, so replacing or appending a file of any
     input table invalidates them, while re-running over unchanged files finds them again.
     """
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256()
-    for name in names or TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            digest.update(f"{name}:absent;".encode())
-            continue
-        files = fs.listFiles(path, True)
-        entries = []
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-        digest.update(f"{name}:{';'.join(sorted(entries))};".encode())
-    return digest.hexdigest()[:16]
+    paths = [p for p in (table_path(root, name) for name in names or TABLES) if exists(spark, p)]
+    if not paths:
+        return sha256(b"no files").hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return sha256(repr((paths, *digest)).encode()).hexdigest()[:16]
