@@ -2,15 +2,15 @@
 
 A message's lines are split into passages by quote level. Passages are compared by the hash of
 their normalised words, so wrapped lines, quote marks and case make no difference. A reply belongs
-to the message in which its least deeply quoted passage was first written.
+to the latest earlier message that wrote its least deeply quoted passage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldframe.llm.tables import in_order, running_totals, saved
+from foldframe.llm.tables import PLACE_BITS, in_order, running_totals, saved
 from foldframe.llm.words import bound
 
 MARKS = r"^[\s>]*"
@@ -71,21 +71,47 @@ def own_text(lines: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^(\s*\n)+|\s+$", "")
 
 
+def earlier_writers(keyed: DataFrame) -> DataFrame:
+    """Add ``writer`` and ``times`` to rows of ``message_id``, ``level``, ``loose`` and ``key``.
+
+    ``writer`` is the latest earlier message that has the key at level 0, ``times`` how often
+    earlier ones have it there. Rows are sorted by key and message, and each partition hands on
+    what it has of a key to the next, so a line that half of all messages share stays spread out.
+    """
+    wrote = F.col("level") == 0
+    latest, times = F.when(wrote, F.col("message_id")), F.count_if(wrote)
+    # What a message quotes stands before what it writes, so none finds itself.
+    placed = in_order(keyed, [F.col("loose"), F.col("key"), F.col("message_id"), wrote], "passages").withColumn("part", F.shiftright("at", PLACE_BITS))
+    group = ["part", "loose", "key"]
+    ahead = Window.partitionBy("loose", "key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        placed.groupBy(*group)
+        .agg(F.max(latest).alias("latest"), times.alias("times"))
+        .select(*group, F.max("latest").over(ahead).alias("writer_ahead"), F.sum("times").over(ahead).alias("times_ahead"))
+        .where("writer_ahead is not null")  # at most one row per partition, its first key
+    )
+    inside = Window.partitionBy(*group).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        placed.withColumns({"writer": F.last(latest, ignorenulls=True).over(inside), "times": times.over(inside)})
+        .join(F.broadcast(handed_on), group, "left")
+        .withColumns({"writer": F.coalesce("writer", "writer_ahead"), "times": F.col("times") + F.coalesce("times_ahead", F.lit(0))})
+        .drop("at", "part", "writer_ahead", "times_ahead")
+    )
+
+
 def reply_links(found: DataFrame) -> DataFrame:
     """``message_id`` and ``reply_to`` from passages (``message_id``, ``level``, ``hash``, ``context``).
 
-    Each passage is looked up with its context and, failing that, without. Both are reduced to the
-    first message that wrote them before anything is joined, so a line that half of all messages
-    share costs one row. Of several passages at the least level, the one that fewest messages wrote
-    decides, then the latest. A message replies to earlier ones only.
+    Each passage is looked up with its context and, failing that, without. Of several passages at
+    the least level, the one that earlier messages wrote least often decides, then the latest. A
+    message replies to earlier ones only.
     """
     lookups = {0: F.xxhash64("hash", "context"), 1: F.col("hash")}
     keys = F.array(*[F.struct(F.lit(loose).alias("loose"), key.alias("key")) for loose, key in lookups.items()])
-    keyed = found.select("message_id", "level", F.explode(keys).alias("k")).select("message_id", "level", "k.*")
-    written = keyed.where("level = 0").groupBy("loose", "key").agg(F.min("message_id").alias("first_id"), F.count(F.lit(1)).alias("times"))
-    quoted = keyed.where("level > 0").join(written, ["loose", "key"]).where("first_id < message_id")
-    best = F.min(F.struct("level", "times", -F.col("first_id"), "first_id")).alias("best")
-    return quoted.groupBy("message_id").agg(best).select("message_id", F.col("best.first_id").alias("reply_to"))
+    keyed = found.where("message_id is not null").select("message_id", "level", F.explode(keys).alias("k")).select("message_id", "level", "k.*")
+    quoted = earlier_writers(keyed).where("level > 0 and writer is not null")
+    best = F.min(F.struct("level", "times", -F.col("writer"), "writer")).alias("best")
+    return quoted.groupBy("message_id").agg(best).select("message_id", F.col("best.writer").alias("reply_to"))
 
 
 def conversation_roots(links: DataFrame) -> DataFrame:
@@ -113,8 +139,8 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     Ids must rise with time. Returns ``message_id``, ``conversation_id`` (its first message),
     ``reply_to``, ``depth`` (replies up to the first message), ``place`` (from 0; every message
     follows the one it replies to) and ``text``. A message that quotes nothing known begins a
-    conversation, as do null and empty texts. Passages that several messages wrote count as the
-    first one's. Repeated rows are all returned, next to one another. Other columns are not read.
+    conversation, as do null and empty texts. A passage that several messages wrote is taken from
+    the latest of them before the reply. Repeated rows are all returned, next to one another. Other columns are not read.
     """
     lines = text_lines(F.col("text"))
     parsed = messages.select(F.col(id_col).cast("long").alias("message_id"), F.col(text_col).alias("text")).select(

@@ -42,6 +42,21 @@ def test_context_tells_equal_passages_apart(spark):
     assert {r.message_id: r.reply_to for r in got} == {1: None, 2: 1, 3: None, 4: 3, 5: 4}
 
 
+def test_equal_openers_keep_their_replies(spark):
+    said = "concat('Customer ', id div 3, ' needs help')"
+    text = F.expr(f"case id % 3 when 0 then 'Hello, how can I help?' when 1 then concat({said}, '\n> Hello, how can I help?') else concat('Done.\n> ', {said}) end")
+    messages = spark.range(3000).select(F.col("id").alias("message_id"), text.alias("text"))  # made up for the test
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    try:
+        for merged in ("true", "false"):  # in one partition, and with the opener spread over several
+            spark.conf.set(merging, merged)
+            got = {(r.message_id, r.conversation_id, r.reply_to, r.place) for r in quotations.link_quotations(messages).collect()}
+            assert got == {(i, i - i % 3, i - 1 if i % 3 else None, i % 3) for i in range(3000)}
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_long_threads(spark):
     messages = spark.range(70).select(
         F.col("id").alias("message_id"), F.concat(F.lit("this is message "), "id", F.lit("\n> this is message "), F.col("id") - 1).alias("text")
