@@ -106,9 +106,9 @@ def resample(
 def good_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A draw from ``documents`` that resembles those labelled good and not toxic.
 
-    The share that is drawn is the share of labelled rows that are good.
+    The share that is drawn is the share of labelled rows that are good and not toxic.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    share = labels.agg(F.avg((F.coalesce("quality", F.lit(0)) == 1).cast("int"))).first()[0] or 0.0
-    wanted = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
-    return resample(spark.read.parquet(f"{sf_dir}/documents.parquet"), wanted, share)
+    clean = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
+    share = labels.agg(F.avg(clean.cast("int"))).first()[0] or 0.0
+    return resample(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels.where(clean), share)

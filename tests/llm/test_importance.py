@@ -29,6 +29,13 @@ def test_noise_draws_in_proportion_without_a_target(spark):
     assert len(drawn) == 100 and 20 < len([i for i in drawn if i < 200]) < 80
 
 
+def test_toxic_documents_do_not_raise_the_share(spark, tmp_path):
+    spark.range(100).selectExpr("id as doc_id", "concat('text ', id) as text").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(40).selectExpr("id as doc_id", "int(id < 30) as quality", "int(id < 10) as toxic")  # 20 good and clean
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert importance.good_documents(spark, str(tmp_path)).count() == 50
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert importance.resample(docs, docs.select("doc_id"), 0.5).collect() == []
