@@ -1,10 +1,12 @@
 """Conversation trees against nested dictionaries, and subtree totals against plain recursion."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 
 from foldframe.llm.conversation_tree import prefix_tree, subtree_totals
+from foldframe.llm.words import WORD
 
 
 def plainly(conversations):
@@ -18,7 +20,7 @@ def plainly(conversations):
         below = [p for p in members if p[: len(path)] == path]
         children = [p for p in below if len(p) == len(path) + 1]
         leaves = [p for p in below if not any(q[:-1] == p for q in below if q)]
-        words = sum((len(members[p]) - 1) * len(p[-1][1].split()) for p in below if p)
+        words = sum((len(members[p]) - 1) * len(re.findall(WORD, p[-1][1])) for p in below if p)
         ends = ",".join(str(i) for i in sorted(ids) if len(conversations[i]) == len(path))
         parent = min(members[path[:-1]]) if path else None
         out.append((min(ids), len(path), parent, len(ids), len(children), len(leaves), words, sha256(ends.encode()).hexdigest()))
