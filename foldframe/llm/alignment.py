@@ -8,7 +8,6 @@ whose bytes overlap are linked.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
@@ -41,7 +40,7 @@ class Tokenizer:
 
     def __init__(self, encode, pieces: list[bytes]):
         self.encode, self.pieces = encode, pieces
-        self.sizes, self.names = [len(p) for p in pieces], [str(i) for i in range(len(pieces))]
+        self.sizes = [len(p) for p in pieces]
 
 
 @cache
@@ -77,15 +76,22 @@ def tokenizers(tokenizer_dir: str) -> tuple[Tokenizer, Tokenizer]:
     return Tokenizer(encode, sorted(merges, key=merges.get)), Tokenizer(parts.encode, pieces)
 
 
-def groups(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Slices ``a[i:j]`` and ``b[k:l]`` between neighbouring byte ends that both id lists share, as (i, j, k, l)."""
+class PairNames(dict):
+    """Ids of a pair as text, remembered for the pairs met last."""
+
+    def __missing__(self, pair: int) -> str:
+        if len(self) >= CHUNK_PAIRS:
+            self.clear()
+        self[pair] = name = f"{pair >> ID_BITS}|{pair & (1 << ID_BITS) - 1}"
+        return name
+
+
+def shared_ends(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """After how many ids of ``a`` and of ``b`` both have come to the same byte, for all such bytes."""
     a_ends = dict(zip(accumulate(map(a_sizes.__getitem__, a)), range(1, len(a) + 1)))
     b_ends = dict(zip(accumulate(map(b_sizes.__getitem__, b)), range(1, len(b) + 1)))
-    i = k = 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        j, l = a_ends[end], b_ends[end]
-        yield i, j, k, l
-        i, k = j, l
+    shared = sorted(a_ends.keys() & b_ends.keys())
+    return np.array([a_ends[end] for end in shared]), np.array([b_ends[end] for end in shared])
 
 
 def overlaps(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int]]:
@@ -104,8 +110,8 @@ def overlaps(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int])
             b_end += b_sizes[b[k]]
 
 
-def align(text: str | None, first: Tokenizer, second: Tokenizer) -> tuple[int, int, int, int, str, Counter]:
-    """Tokens of both kinds, groups, links, the groups' digest, and how often each pair of ids is linked.
+def align(text: str | None, first: Tokenizer, second: Tokenizer, names: PairNames) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
+    """Tokens of both kinds, groups, links, the groups' digest, the linked pairs of ids and how often each is linked.
 
     A text that is null or empty, or that one of the tokenizers does not give back byte for byte, has
     no tokens.
@@ -113,18 +119,24 @@ def align(text: str | None, first: Tokenizer, second: Tokenizer) -> tuple[int, i
     a, b = (first.encode(text), second.encode(text)) if text else ([], [])
     whole = (" " + text).encode() if text else b""
     if not text or b"".join(map(first.pieces.__getitem__, a)) != whole or b"".join(map(second.pieces.__getitem__, b)) != whole:
-        return 0, 0, 0, 0, "", Counter()
-    links, lines = [], []
-    for i, j, k, l in groups(a, b, first.sizes, second.sizes):
-        if j - i == 1 == l - k:
-            x, y = a[i], b[k]
-            links.append(x << ID_BITS | y)
-            lines.append(f"{first.names[x]}|{second.names[y]}")
+        return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+    a_stops, b_stops = shared_ends(a, b, first.sizes, second.sizes)
+    a_starts, b_starts = np.append(0, a_stops[:-1]), np.append(0, b_stops[:-1])
+    heads = np.array(a, np.int64)[a_starts] << ID_BITS | np.array(b, np.int64)[b_starts]
+    lines, links = list(map(names.__getitem__, heads.tolist())), []
+    longer = np.flatnonzero((a_stops - a_starts > 1) | (b_stops - b_starts > 1))
+    slices = (column[longer].tolist() for column in (a_starts, a_stops, b_starts, b_stops))
+    for place, i, j, k, l in zip(longer.tolist(), *slices):
+        ours, theirs = a[i:j], b[k:l]
+        if l - k == 1:  # heads has the first link of each group
+            links += [x << ID_BITS | theirs[0] for x in ours[1:]]
+        elif j - i == 1:
+            links += [ours[0] << ID_BITS | y for y in theirs[1:]]
         else:
-            ours, theirs = a[i:j], b[k:l]
-            links += [x << ID_BITS | y for x, y in overlaps(ours, theirs, first.sizes, second.sizes)]
-            lines.append(",".join(map(first.names.__getitem__, ours)) + "|" + ",".join(map(second.names.__getitem__, theirs)))
-    return len(a), len(b), len(lines), len(links), sha256(";".join(lines).encode()).hexdigest(), Counter(links)
+            links += [x << ID_BITS | y for x, y in overlaps(ours, theirs, first.sizes, second.sizes)][1:]
+        lines[place] = ",".join(map(str, ours)) + "|" + ",".join(map(str, theirs))
+    pairs, times = np.unique(np.append(heads, np.array(links, np.int64)), return_counts=True)
+    return len(a), len(b), len(lines), len(heads) + len(links), sha256(";".join(lines).encode()).hexdigest(), pairs, times
 
 
 def aligned(docs: DataFrame, tokenizer_dir: str, chunk_pairs: int = CHUNK_PAIRS) -> DataFrame:
@@ -138,26 +150,28 @@ def aligned(docs: DataFrame, tokenizer_dir: str, chunk_pairs: int = CHUNK_PAIRS)
         from pyspark import TaskContext
 
         first, second = tokenizers(tokenizer_dir)
-        chunk, held, size, total = TaskContext.get().partitionId() << ID_BITS, [], 0, Counter()
-        pending = 0
+        chunk, seen, size, held, pending, names = TaskContext.get().partitionId() << ID_BITS, [], 0, [], 0, PairNames()
 
         def batch() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*held), ALIGNED)], schema=ALIGNED)
 
+        def close() -> None:
+            held.append((chunk, *[None] * 6, *np.unique(np.concatenate(seen), return_counts=True)))
+
         for rows in batches:
             for doc_id, text in zip(rows["doc_id"], rows["text"]):  # one text at a time leaves Arrow's memory
-                *counts, digest, pairs = align(text.as_py(), first, second)
-                held.append((chunk, doc_id.as_py(), *counts, digest, np.fromiter(pairs, np.int64, len(pairs)), np.fromiter(pairs.values(), np.int64, len(pairs))))
-                total.update(pairs.keys())
-                size, pending = size + len(pairs) + 1, pending + len(pairs)
+                found = align(text.as_py(), first, second, names)
+                held.append((chunk, doc_id.as_py(), *found))
+                seen.append(found[-2])
+                size, pending = size + len(seen[-1]) + 1, pending + len(seen[-1])
                 if size >= chunk_pairs:
-                    held.append((chunk, None, None, None, None, None, None, list(total), list(total.values())))
-                    chunk, size, total = chunk + 1, 0, Counter()
+                    close()
+                    chunk, seen, size = chunk + 1, [], 0
                 if len(held) >= BATCH_DOCUMENTS or pending >= BATCH_PAIRS:
                     yield batch()
                     held, pending = [], 0
-        if size:
-            held.append((chunk, None, None, None, None, None, None, list(total), list(total.values())))
+        if seen:
+            close()
         if held:
             yield batch()
 
