@@ -374,136 +374,3 @@ def approx_distinct_versions(spark: SparkSession, root: str, log2_buckets: int =
     payments = read_table(spark, root, "installments_payments")
     sketch = F.hll_sketch_agg("NUM_INSTALMENT_VERSION", log2_buckets)
     return payments.groupBy(LOAN).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_versions"))
-
-
-def weighted_rates(spark: SparkSession, root: str) -> DataFrame:
-    prev = Frame.of(read_table(spark, root, "previous_application"), LOAN)
-    weighted = weight_rates(prev)
-    return weighted.select(list(RATE_WEIGHTS)).to_df()
-
-
-DAYS_COLUMNS = ["DAYS_DECISION", "DAYS_FIRST_DRAWING", "DAYS_FIRST_DUE", "DAYS_LAST_DUE_1ST_VERSION",
-                "DAYS_LAST_DUE", "DAYS_TERMINATION"]
-
-# Applicant-level rules for earlier loans; the first matching rule wins. Booleans of the table's
-# own encoding get ``any``; flags attached from a history are nullable numbers in spirit (a loan
-# without history has none) and take mean and median, read as 1 and 0.
-PREVIOUS_RULES = [
-    Rule(both(of_kind(BOOL), from_origin("dummy")), ("any",)),
-    Rule(contains("SUM"), ("sum",)),
-    Rule(lambda f: "MEAN" in f.name or f.name in DAYS_COLUMNS, ("mean",)),
-    Rule(named("NFLAG_INSURED_ON_APPROVAL"), ("mean", "any", "sum")),
-    Rule(named("SELLERPLACE_AREA"), ("min", "max")),
-    Rule(named("CNT_PAYMENT"), ("min", "max", "mean")),
-    Rule(every(), ("mean", "median")),
-]
-
-
-def previous_loans(prev: DataFrame, vocab: Vocabulary | None = None) -> Frame:
-    """Earlier applications keyed by loan: text one-hot encoded, rates weighted."""
-    return weight_rates(one_hot(Frame.of(prev, LOAN), vocab))
-
-
-def attach_histories(loans: Frame, pos: Frame, payments: Frame, cards: Frame) -> Frame:
-    """Attach per-loan summaries in order: balances (_PCB), payments (_INST), cards (_CC)."""
-    return left_join_all(loans, [(pos, "_PCB"), (payments, "_INST"), (cards, "_CC")], LOAN, origin="joined")
-
-
-def rekey_by_applicant(frame: Frame) -> Frame:
-    """Drop the loan id and key the loan rows by their applicant."""
-    return frame.rekey(APPLICANT)
-
-
-def previous_application_frame(prev: DataFrame, pos: DataFrame, payments: DataFrame, cards: DataFrame) -> Frame:
-    """One row per applicant from earlier loans and their histories."""
-    loans = attach_histories(previous_loans(prev), pos_cash_frame(pos), installment_frame(payments),
-                             credit_card_frame(cards))
-    return aggregate_by_rules(rekey_by_applicant(loans), APPLICANT, PREVIOUS_RULES)
-
-
-def previous_application_features(spark: SparkSession, root: str) -> DataFrame:
-    spark = case_sensitive(spark)
-    return previous_application_frame(
-        read_table(spark, root, "previous_application"), read_table(spark, root, "pos_cash_balance"),
-        read_table(spark, root, "installments_payments"), read_table(spark, root, "credit_card_balance"),
-    ).to_df()
-
-
-def previous_core_frame(prev: DataFrame) -> Frame:
-    """The applicant-level summary of the earlier applications' own columns only."""
-    return aggregate_by_rules(rekey_by_applicant(previous_loans(prev)), APPLICANT, PREVIOUS_RULES)
-
-
-def previous_application_core_features(spark: SparkSession, root: str) -> DataFrame:
-    spark = case_sensitive(spark)
-    return previous_core_frame(read_table(spark, root, "previous_application")).to_df()
-
-
-# History columns seen through the loan level: SUM -> sum, else MEAN -> mean, else mean and median.
-ROLLUP_RULES = [
-    Rule(contains("SUM"), ("sum",)),
-    Rule(contains("MEAN"), ("mean",)),
-    Rule(every(), ("mean", "median")),
-]
-
-
-def previous_history_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Two-level roll-ups of balance, payment and card summaries through each applicant's loans."""
-    prev = read_table(spark, root, "previous_application").select(LOAN, APPLICANT)
-    loans = attach_histories(
-        Frame.of(prev, LOAN),
-        pos_cash_frame(read_table(spark, root, "pos_cash_balance")),
-        installment_frame(read_table(spark, root, "installments_payments")),
-        credit_card_frame(read_table(spark, root, "credit_card_balance")),
-    )
-    return aggregate_by_rules(rekey_by_applicant(loans), APPLICANT, ROLLUP_RULES).to_df()
-
-
-def previous_application_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per applicant: credit extremes, total, mean, exact median, loan count, distinct statuses, insurance."""
-    prev = read_table(spark, root, "previous_application").select(
-        APPLICANT, LOAN, "AMT_CREDIT", "NAME_CONTRACT_STATUS", "NFLAG_INSURED_ON_APPROVAL")
-    spec = {
-        "AMT_CREDIT": ["min", "max", "sum", "mean", "median"],
-        LOAN: ["size"],
-        "NAME_CONTRACT_STATUS": ["nunique"],
-        "NFLAG_INSURED_ON_APPROVAL": ["any"],
-    }
-    return aggregate_by_spec(Frame.of(prev, APPLICANT), APPLICANT, spec).to_df()
-
-
-def suffix_collisions(spark: SparkSession, root: str) -> DataFrame:
-    """Days-past-due summaries from balances and cards on each loan; clashing card names get _CC."""
-    dpd = {"SK_DPD": ["mean", "sum"], "SK_DPD_DEF": ["mean", "sum"]}
-    pos = aggregate_by_spec(_loan_rows(read_table(spark, root, "pos_cash_balance")), LOAN, dpd)
-    cards = aggregate_by_spec(_loan_rows(read_table(spark, root, "credit_card_balance")), LOAN, dpd)
-    loans = Frame.of(read_table(spark, root, "previous_application").select(LOAN), LOAN)
-    return left_join_all(loans, [(pos, ""), (cards, "_CC")], LOAN).to_df()
-
-
-def payment_mean_of_means(spark: SparkSession, root: str) -> DataFrame:
-    """Per applicant: loan count, unweighted mean of loan mean payments, and total paid."""
-    payments = aggregate_by_spec(_loan_rows(read_table(spark, root, "installments_payments")), LOAN,
-                                 {"AMT_PAYMENT": ["mean", "sum"]})
-    prev = Frame.of(read_table(spark, root, "previous_application").select(LOAN, APPLICANT), LOAN)
-    loans = rekey_by_applicant(left_join(prev, payments, LOAN))
-    one = Feature("loans", internal_name(), "long")
-    counted = Frame(loans.project(loans.features, {one.col: "1"}).df, loans.keys, loans.features + [one])
-    spec = {"loans": ["size"], "AMT_PAYMENT_MEAN": ["mean"], "AMT_PAYMENT_SUM": ["sum"]}
-    out = aggregate_by_spec(counted, APPLICANT, spec)
-    return out.rename({"loans_SIZE": "loans"}).to_df()
-
-
-def approx_credit_median(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Per applicant, an approximate median credit from a mergeable sketch (cheap for a hot applicant)."""
-    prev = read_table(spark, root, "previous_application")
-    return prev.groupBy(APPLICANT).agg(
-        F.count("AMT_CREDIT").alias("n_values"),
-        F.percentile_approx("AMT_CREDIT", 0.5, accuracy).alias("approx_median"),
-    )
-
-
-def approx_distinct_versions(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per loan, a HyperLogLog++ estimate of distinct instalment-calendar versions."""
-    payments = read_table(spark, root, "installments_payments")
-    return payments.groupBy(LOAN).agg(F.approx_count_distinct("NUM_INSTALMENT_VERSION", rsd).alias("approx_versions"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_FOLDERS = [Path(__file__).parent, Path(__file__).parent.parent / "sources"]
+_FOLDERS = [Path(__file__).parent.parent / part for part in ("plans", "sources", "streaming")]
 
 
 def reference_sql(name: str) -> str:

@@ -127,20 +127,25 @@ def csv_path(root: str, name: str) -> str:
 def read_csv_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table delivered as CSV (``<name>.csv``, one file or a folder of parts), values untouched.
 
-    The first line of each file is a header and must name the declared columns in order; a row
-    that does not parse under the declared types stops the read instead of turning into NULLs.
-    An empty field is NULL, a quoted empty field an empty string, ``NaN`` a NaN.
+    Quotes inside quoted text are doubled, as the standard has it; quoted text may hold line breaks,
+    so each file is read by one task and a large table is best delivered in parts. The first line of
+    each file is a header and must name the declared columns in order; a row that does not parse under
+    the declared types stops the read instead of turning into NULLs. An empty field is NULL, ``NaN`` a NaN.
+    In files whose lines end in CR LF, the same pair inside text comes back as LF.
     """
     return (
         spark.read.schema(schema_of(name))
         .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+        .option("multiLine", True).option("escape", '"').option("emptyValue", "")
         .csv(csv_path(root, name))
     )
 
 
 def read_csv_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """As :func:`read_table`, for tables delivered as CSV."""
-    return nan_to_null(read_csv_raw(spark, root, name))
+    """As :func:`read_table`, for tables delivered as CSV; a quoted empty field is NULL too."""
+    rows = nan_to_null(read_csv_raw(spark, root, name))
+    text = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
+    return rows.replace("", None, subset=text) if text else rows
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldframe.session import with_settings
@@ -50,10 +51,13 @@ def upsert_batches(summary_path: str, keys: list[str], compact_every: int = COMP
     return write
 
 
-def run_stream(spark: SparkSession, source: str, schema: StructType, aggregate, keys: list[str],
+def run_stream(spark: SparkSession, source: str, schema: StructType | str, aggregate, keys: list[str],
                summary_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-               compact_every: int = COMPACT_EVERY) -> None:
-    """Process every file available under ``source`` and stop; resumable from ``checkpoint``."""
+               compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Process every file available under ``source`` and stop; resumable from ``checkpoint``.
+
+    Returns the finished query, which tells its progress.
+    """
     reader = with_settings(spark, STATE_STORE).readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -66,6 +70,7 @@ def run_stream(spark: SparkSession, source: str, schema: StructType, aggregate,
         .start()
     )
     query.awaitTermination()
+    return query
 
 
 def _completed(spark: SparkSession, folder: str, prefix: str) -> list[int]:

@@ -8,13 +8,11 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-from foldframe.sources.tables import TABLES
-
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{Path(folder) / (name + '.parquet')}')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
 
