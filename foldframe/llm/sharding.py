@@ -19,13 +19,14 @@ def shard_by_bytes(docs: DataFrame, order: list[Column], size: Column, shards: i
     total ahead of a row plus half its size says into which of ``shards`` equal parts of the whole
     the row falls, so every cut lies within half a row of its target. One row larger than a part
     leaves neighbouring shards smaller or empty. Rows that are equal in ``order`` are told apart by
-    their place in the input. An empty table gives an empty result. Columns of ``docs`` named
-    ``size``, ``shard`` or ``slot`` are replaced.
+    their place in the input. An empty table gives an empty result. All columns of ``docs`` come back,
+    but those named ``size``, ``shard`` or ``slot``, which are replaced.
 
     The rows travel once, into their order. Prefix sums use the sizes alone, and what comes back to
     the rows is one line per partition and shard.
     """
-    placed = in_order(docs.withColumn("size", size), order, "ordered_documents")
+    rows = docs.select(F.struct(*order).alias("order"), size.alias("size"), F.struct("*").alias("row"))
+    placed = in_order(rows, [F.col("order")], "ordered_documents")
     totals = running_totals(placed.select("at", "size"), "size")
     whole = placed.agg(F.sum("size")).first()[0] or 1
     cut = totals.withColumn("shard", F.expr(f"int(least({shards - 1}, floor({shards} * (size_before + size / 2) / {whole})))"))
@@ -34,15 +35,10 @@ def shard_by_bytes(docs: DataFrame, order: list[Column], size: Column, shards: i
     )
     runs = runs.withColumn("slot_before", F.col("first_row") - F.min("first_row").over(Window.partitionBy("shard")))
     runs = runs.drop("first_row").withColumnRenamed("part", "run_part")
-    return (
-        placed.drop("shard", "slot")
-        .join(
-            F.broadcast(runs),
-            (F.shiftright("at", PLACE_BITS) == F.col("run_part")) & F.col("at").between(F.col("first_at"), F.col("last_at")),
-        )
-        .withColumn("slot", F.col("slot_before") + F.col("at") - F.col("first_at"))
-        .drop("run_part", "first_at", "last_at", "slot_before", "at")
-    )
+    mine = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")]
+    near = (F.shiftright("at", PLACE_BITS) == F.col("run_part")) & F.col("at").between(F.col("first_at"), F.col("last_at"))
+    slot = F.col("slot_before") + F.col("at") - F.col("first_at")
+    return placed.join(F.broadcast(runs), near).select(*mine, "size", "shard", slot.alias("slot"))
 
 
 def text_bytes(text: str = "text") -> Column:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import gzip
 import io
+import math
 import posixpath
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
 
-import pandas as pd
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ FILE_BYTES = 256 << 20
 REVISIT_BYTES = 0
 #: Date of all records, so that a repeated run gives equal files.
 RECORD_DATE = "2000-01-01T00:00:00Z"
+#: Values looked at to find the border of a part.
+BORDER_SAMPLES = 100
 MANIFEST = "file string, records long, bytes long, sha1 string"
 RECORDS = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -76,20 +80,39 @@ def revisits(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFrame:
     return rows.join(first.drop("pages"), "digest").where("page_id > refers_to").distinct()
 
 
+def in_parts(rows: DataFrame, column: str, known: DataFrame, parts: int) -> DataFrame:
+    """``rows`` in ``parts`` partitions by ranges of ``column``, the same ones for the same ``known`` values.
+
+    The borders come from about ``BORDER_SAMPLES`` different values a part, drawn by their hashes, so
+    they do not depend on how the rows are stored. Nulls are in the first partition.
+    """
+    share = max(1, known.count() // (parts * BORDER_SAMPLES))
+    drawn = known.where(F.pmod(F.xxhash64(column), F.lit(share)) == 0).select(F.col(column).cast("double").alias("v")).dropna().distinct()
+    values = sorted(row.v for row in drawn.collect())
+    cuts = sorted({values[len(values) * i // parts] for i in range(1, parts)}) if values else []
+    if not cuts:
+        return rows.repartition(1)
+    value = F.coalesce(F.col(column).cast("double"), F.lit(-math.inf))
+    numbered = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="value", outputCol="part").transform(rows.withColumn("value", value))
+    return numbered.repartitionById(parts, F.col("part").cast("int")).drop("value", "part")
+
+
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, least_bytes: int = REVISIT_BYTES) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) and return the manifest.
 
-    Records are sorted by page. Of equal payloads the first page holds the bytes and the others
-    refer to it. Each task writes its own files under temporary names and renames them when they
-    are whole, so a task that runs again replaces equal files. The manifest in ``folder`` is written
-    last; only files in it count. Null html is an empty payload. Rows that repeat a page's id and
-    payload are all written, with the same type; a page without an id holds its own payload.
+    Records are sorted by page and dealt out to parts by borders that depend on the ids alone, as many
+    as the session has shuffle partitions. So the same pages give the same files each time. Of equal
+    payloads the first page holds the bytes and the others refer to it. Each task writes its own files
+    under temporary names and renames them when they are whole, so a task that runs again replaces equal
+    files. The manifest in ``folder`` is written last; only files in it count. Null html is an empty
+    payload. Rows that repeat a page's id and payload are all written, with the same type; a page
+    without an id holds its own payload.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html"))
     known = revisits(rows, least_bytes).select("page_id", F.lit(None).cast("string").alias("url"), F.col("digest").alias("html"), "refers_to")
     merged = saved(known, "revisits").unionByName(rows.withColumn("refers_to", F.lit(None).cast("long")))
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from hashlib import sha256
 
         from pyspark import TaskContext
@@ -105,12 +128,12 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
             written.append((name, count, size, whole.hexdigest()))
 
         for batch in batches:
-            for page_id, url, html, refers_to in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
-                page_id = None if pd.isna(page_id) else int(page_id)
+            for row in zip(*(batch[name] for name in ("page_id", "url", "html", "refers_to"))):
+                page_id, url, html, refers_to = (value.as_py() for value in row)
                 if page_id != page:
                     page, earlier = page_id, {}
-                if not pd.isna(refers_to):  # announces a payload of this page that is stored before
-                    earlier[html] = int(refers_to)
+                if refers_to is not None:  # announces a payload of this page that is stored before
+                    earlier[html] = refers_to
                     continue
                 payload = html.encode()
                 same = earlier.get(sha256(payload).hexdigest()) if earlier else None
@@ -130,12 +153,15 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                     out, number = None, number + 1
         if out is not None:
             finish()
-        yield pd.DataFrame(written, columns=["file", "records", "bytes", "sha1"])
+        if written:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*written))), ["file", "records", "bytes", "sha1"])
 
     files, root = storage(folder)
     files.create_dir(root)
     order = ["page_id", F.col("refers_to").isNull()]
-    done = merged.repartitionByRange("page_id").sortWithinPartitions(*order, "url", "html").mapInPandas(write, MANIFEST)
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = in_parts(merged, "page_id", rows.select("page_id"), parts)
+    done = dealt.sortWithinPartitions(*order, "url", "html").mapInArrow(write, MANIFEST)
     done.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
@@ -161,10 +187,15 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     Every block is held against its digest, every stored payload against its own.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    fields = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, RECORDS.split(", "))])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), fields)], schema=fields)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = storage(folder)
-        names = [field.split()[0] for field in RECORDS.split(", ")]
-        for name in (name for batch in batches for name in batch["file"]):
+        for name in (name.as_py() for batch in batches for name in batch["file"]):
             out = []
             with files.open_input_stream(posixpath.join(root, name), compression=None) as raw, gzip.open(raw) as stream:
                 for headers, block in records(stream):
@@ -180,13 +211,14 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                     kept = payload if stored and with_payload else None
                     out.append((ids[0], headers.get("warc-target-uri"), kept, size, expected, headers["warc-type"], ids[1]))
                     if len(out) == 500:
-                        yield pd.DataFrame(out, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield batch_of(out)
                         out = []
-            yield pd.DataFrame(out, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+            if out:
+                yield batch_of(out)
 
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     spread = manifest.select("file").repartition(max(1, manifest.count()))
-    return spread.mapInPandas(read, RECORDS)
+    return spread.mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

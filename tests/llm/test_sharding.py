@@ -36,3 +36,9 @@ def test_few_rows_and_none(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     check(shard_by_bytes(docs, [F.col("doc_id")], text_bytes(), 24).collect(), 24)
     assert shard_by_bytes(docs.limit(0), [F.col("doc_id")], text_bytes(), 24).collect() == []
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    docs = spark.createDataFrame([(i, "x" * i, i, -i, 0, 5) for i in range(50)], "doc_id long, text string, at long, tie long, run_part int, order int")
+    rows = shard_by_bytes(docs, [F.col("doc_id")], text_bytes(), shards=3).collect()
+    assert sorted((r.doc_id, r.at, r.tie, r.run_part, r.order) for r in rows) == [(i, i, -i, 0, 5) for i in range(50)]

@@ -36,6 +36,24 @@ def test_round_trip(spark, tmp_path):
         assert r.payload_bytes == len(text[r.payload_digest].encode())
 
 
+def test_large_ids_stay_exact(spark, tmp_path):
+    ids = [1 << 60, (1 << 60) + 1, (1 << 60) + 2, None]
+    pages = spark.createDataFrame([(i, "http://made.up", "same page") for i in ids], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "big"))
+    got = {(r.page_id, r.refers_to) for r in warc.read_archives(spark, str(tmp_path / "big")).collect()}
+    assert got == {(1 << 60, None), (None, None), ((1 << 60) + 1, 1 << 60), ((1 << 60) + 2, 1 << 60)}
+
+
+def test_many_pages_give_the_same_files_however_they_are_stored(spark, tmp_path):
+    pages = spark.range(100_000).selectExpr("id * 7 AS page_id", "'http://made.up' AS url", "concat('page ', id % 90000) AS html")
+    sums = []
+    for parts in (3, 11):
+        manifest = warc.write_archives(pages.repartition(parts), f"{tmp_path}/{parts}").collect()
+        sums.append(sorted((m.file, m.records, m.sha1) for m in manifest))
+    assert sums[0] == sums[1] and len(sums[0]) == 8
+    assert max(records for _, records, _ in sums[0]) < 20_000
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.write_archives(pages, f"{tmp_path}/none").collect() == []
