@@ -16,7 +16,7 @@ from foldframe.functions.sqltext import ident, select_sql, string_literal
 from foldframe.operators.encode import fit_vocabulary, one_hot, unseen_count
 from foldframe.operators.frame import Feature, Frame
 from foldframe.session import case_sensitive
-from foldframe.sources.tables import read_table
+from foldframe.sources.tables import read_table, schema_of, table_path
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -54,13 +54,16 @@ KIND_LABELS = {LONG: "numeric", DOUBLE: "numeric", BOOL: "boolean", STRING: "cat
 def column_kinds(spark: SparkSession, root: str) -> DataFrame:
     """How each stacked column is treated: categorical (text), numeric (integer, double) or boolean.
 
-    The kind follows the declared type only, so an all-null column keeps its kind.
+    The kind follows the stored type only, so an all-null column keeps its kind. Both tables must be
+    stored as declared, apart from the label, since everything else reads them so.
     """
-    stacked = stacked_applicants(spark, root)
-    rows = [
-        (f.name, KIND_LABELS[kind_of(f.dataType)], f.name == LABEL, i + 1)
-        for i, f in enumerate(stacked.schema.fields)
-    ]
+    stored = {}
+    for name in ("application_train", "application_test"):
+        stored[name] = [(f.name, KIND_LABELS[kind_of(f.dataType)]) for f in spark.read.parquet(table_path(root, name)).schema.fields]
+        declared = [(f.name, KIND_LABELS[kind_of(f.dataType)]) for f in schema_of(name).fields]
+        if wrong := sorted(set(stored[name]) ^ set(declared)):
+            raise ValueError(f"{name} is not stored as declared: {wrong}")
+    rows = [(name, kind, name == LABEL, i) for i, (name, kind) in enumerate(stored["application_train"], 1)]
     schema = StructType([
         StructField("column_name", StringType()), StructField("kind", StringType()),
         StructField("is_label", BooleanType()), StructField("position", LongType()),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from foldframe.plans import applicants, bureau, diagnostics, features, previous, reports
+from foldframe.plans import applicants, bureau, diagnostics, features, previous, reports, timeline
 from foldframe.plans.sql import reference_sql
 from foldframe.sources import ingest
 from foldframe.streaming import installment_stream
@@ -40,6 +40,8 @@ QUERIES = {
     "credit_card_utilisation": previous.credit_card_utilisation,
     "bureau_debt_load": bureau.bureau_debt_load,
     "previous_decision_history": previous.previous_decision_history,
+    "monthly_history": timeline.monthly_history,
+    "history_at_decision": timeline.history_at_decision,
 }
 
 
