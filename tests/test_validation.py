@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from foldframe.ml.models import QUICK_SETTINGS, fit_or_load
@@ -31,6 +31,12 @@ def test_folds_are_equal_and_do_not_depend_on_partitions(spark):
     assert folds == {r[KEY]: r.fold for r in validation.with_folds(rows.coalesce(1)).collect()}
 
 
+def test_feature_rows_are_not_broadcast_for_their_folds(spark):
+    rows = spark.range(50).select(F.col("id").alias(KEY), array_to_vector(F.array(F.lit(1.0), F.lit(2.0))).alias("features"))
+    joins = [line for line in validation.with_folds(rows)._jdf.queryExecution().toString().split("== Physical Plan ==")[1].split("\n") if "Join" in line and KEY in line]
+    assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
+
+
 def test_cutoff_bands(spark):
     rng = random.Random(1)
     rows = [(i, int(rng.random() < 0.3), rng.randrange(40) / 40) for i in range(237)]
