@@ -13,20 +13,30 @@ from foldframe.sources.views import sql_source
 LOAN = "SK_ID_PREV"
 APPLICANT = "SK_ID_CURR"
 
+#: Rows that a task adds up at most, about. Nearly every row is a group of its own at first, so adding up
+#: where the rows are read would take memory in proportion to the files.
+TASK_ROWS = 500_000
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """Into how many tasks the rows of ``tables`` are dealt."""
+    return -(-sum(table.count() for table in tables) // TASK_ROWS) or 1
+
+
 # Each history is reduced to credits or loans and months before it meets its owner. Copies of a month count once.
 MONTHLY_HISTORY = """
 WITH credits AS (
   SELECT SK_ID_BUREAU, MONTHS_BALANCE AS month, max(STATUS IN ('1', '2', '3', '4', '5')) AS overdue
-  FROM bureau_balance GROUP BY ALL),
+  FROM (SELECT /*+ REPARTITION({credit_tasks}, SK_ID_BUREAU) */ * FROM bureau_balance) GROUP BY ALL),
 cards AS (SELECT DISTINCT SK_ID_PREV, MONTHS_BALANCE, SK_DPD, AMT_BALANCE FROM credit_card_balance),
 loans AS (
   SELECT SK_ID_PREV, month, max(SK_DPD) AS past_due, sum(AMT_BALANCE) AS card_balance, sum(AMT_PAYMENT) AS paid
-  FROM (
+  FROM (SELECT /*+ REPARTITION({loan_tasks}, SK_ID_PREV) */ * FROM (
     SELECT SK_ID_PREV, MONTHS_BALANCE AS month, SK_DPD, CAST(NULL AS DOUBLE) AS AMT_BALANCE, CAST(NULL AS DOUBLE) AS AMT_PAYMENT
     FROM pos_cash_balance
     UNION ALL SELECT SK_ID_PREV, MONTHS_BALANCE, SK_DPD, AMT_BALANCE, NULL FROM cards
     UNION ALL SELECT SK_ID_PREV, DAYS_ENTRY_PAYMENT DIV 30, NULL, NULL, AMT_PAYMENT
-    FROM installments_payments WHERE DAYS_ENTRY_PAYMENT IS NOT NULL)
+    FROM installments_payments WHERE DAYS_ENTRY_PAYMENT IS NOT NULL))
   GROUP BY SK_ID_PREV, month),
 months AS (
   SELECT SK_ID_CURR, month, 1 AS credit_months, CAST(coalesce(overdue, false) AS INT) AS overdue_months,
@@ -43,7 +53,8 @@ GROUP BY SK_ID_CURR, month
 
 def monthly_history(spark: SparkSession, root: str) -> DataFrame:
     """Per applicant and month: credit months, arrears, card balances and payments, from SQL over the typed tables."""
-    return sql_source(spark, root, MONTHLY_HISTORY)
+    credits, *loans = (read_table(spark, root, name) for name in ("bureau_balance", "pos_cash_balance", "credit_card_balance", "installments_payments"))
+    return sql_source(spark, root, MONTHLY_HISTORY.format(credit_tasks=tasks_for(credits), loan_tasks=tasks_for(*loans)))
 
 
 FIGURES = ["earlier_applications", "earlier_credit", "bureau_credits", "bureau_credit_sum", "payments", "paid", "late_payments"]
