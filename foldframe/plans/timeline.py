@@ -68,7 +68,8 @@ def history_at_decision(spark: SparkSession, root: str) -> DataFrame:
     """
     loans = read_table(spark, root, "previous_application").select(LOAN, APPLICANT, "DAYS_DECISION", "AMT_CREDIT")
     credits = read_table(spark, root, "bureau")
-    payments = read_table(spark, root, "installments_payments").where("DAYS_ENTRY_PAYMENT IS NOT NULL").groupBy(LOAN, "DAYS_ENTRY_PAYMENT").agg(
+    paid = read_table(spark, root, "installments_payments").where("DAYS_ENTRY_PAYMENT IS NOT NULL")
+    payments = paid.repartition(tasks_for(paid), LOAN).groupBy(LOAN, "DAYS_ENTRY_PAYMENT").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("AMT_PAYMENT").alias("paid"),
         F.count_if(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")).alias("late_payments"))
 

@@ -28,3 +28,7 @@ def dealt(df):
 
 def test_months_are_dealt_by_credit_and_loan(spark, root):
     assert dealt(timeline.monthly_history(spark, root)) == {("SK_ID_BUREAU", "3"), ("SK_ID_PREV", "4")}
+
+
+def test_payments_are_dealt_by_loan(spark, root):
+    assert dealt(timeline.history_at_decision(spark, root)) == {("SK_ID_PREV", "4")}
