@@ -3,9 +3,9 @@
 Each row gets a 64-bit hash of (seed, salt, key). "The n rows with the smallest hashes" (ties
 broken by key) is a sample of exactly n rows that does not depend on partitioning, row order or
 executor count, and can be recomputed after a failure. Finding the cut-off does not sort the
-table: rows are counted per 16-bit hash prefix (at most 65,536 counts reach the driver), the
-prefix holding the n-th row is refined by the next 16 bits, and only the rows sharing those
-32 bits (about one in four billion) are ordered. The sample is then a plain filter.
+table: rows are counted per 11-bit hash prefix (at most 2,048 counts reach the driver), the prefix
+holding the n-th row is refined by the next 11 bits, and again, and only the rows sharing those
+33 bits (about one in eight billion) are ordered. The sample is then a plain filter.
 
 Different purposes must use different salts, or two samples drawn from the same rows would be
 correlated (the negatives chosen for rebalancing would crowd into the test part of a split).
@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED = 42
+#: Bits of the hash by which rows are counted at a time, and how often the cut-off is refined.
+PREFIX_BITS = 11
+PREFIXES = 3
 
 
 def row_hash(key: str, seed: int = SEED, salt: str = "") -> Column:
@@ -47,17 +50,15 @@ def smallest_by_hash(df: DataFrame, key: str, n: int, seed: int = SEED, salt: st
         return F.lit(False)
     h = row_hash(key, seed, salt)
     hashed = df.select(F.col(key).alias("k"), h.alias("h"))
-    top = F.shiftright(F.col("h"), 48)
-    mid = F.shiftright(F.col("h"), 32).bitwiseAND(0xFFFF)
-    counts = _bucket_counts(hashed, top)
-    total = sum(c for _, c in counts)
-    if total < n:
-        raise ValueError(f"asked for {n} rows but only {total} are available")
-    b1, before1 = _locate(counts, n)
-    inside = hashed.where(top == b1)
-    b2, before2 = _locate(_bucket_counts(inside, mid), n - before1)
-    rank = n - before1 - before2
-    last = inside.where(mid == b2).orderBy("h", "k").limit(rank).collect()[-1]
+    inside, rank = hashed, n
+    for i in range(PREFIXES):
+        prefix = F.shiftright("h", 64 - PREFIX_BITS * (i + 1))
+        counts = _bucket_counts(inside, prefix)
+        if i == 0 and (total := sum(c for _, c in counts)) < n:
+            raise ValueError(f"asked for {n} rows but only {total} are available")
+        bucket, before = _locate(counts, rank)
+        inside, rank = inside.where(prefix == bucket), rank - before
+    last = inside.orderBy("h", "k").limit(rank).collect()[-1]
     hc, kc = last["h"], last["k"]
     return (h < F.lit(hc)) | ((h == F.lit(hc)) & (F.col(key) <= F.lit(kc)))
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from foldframe.operators.sampling import sample_exact
+from foldframe.operators import sampling
+from foldframe.operators.sampling import row_hash, sample_exact
 from foldframe.plans.rebalance import negatives_wanted, split_test, holdout_size, undersample
 from foldframe.sources.tables import read_table
 from tests.conftest import data_dir
@@ -20,6 +21,16 @@ def test_sample_is_exact_and_independent_of_partitioning(spark):
         sample_exact(df.limit(10), "k", 11)
 
 
+def test_few_counts_reach_the_driver(spark, monkeypatch):
+    collected, count = [], sampling._bucket_counts
+    monkeypatch.setattr(sampling, "_bucket_counts", lambda *a: collected.append(count(*a)) or collected[-1])
+    df = spark.range(0, 20_000).withColumnRenamed("id", "k")
+    found = {r.k for r in sample_exact(df, "k", 7_777, salt="a").collect()}
+    hashes = df.select(row_hash("k", salt="a").alias("h"), "k").collect()
+    assert found == {k for _, k in sorted(map(tuple, hashes))[:7_777]}
+    assert max(map(len, collected)) <= 2048
+
+
 def test_rebalance_sizes_from_hand_worked_case(spark):
     rows = [(i, 1) for i in range(9)] + [(100 + i, 0) for i in range(50)]
     df = spark.createDataFrame(rows, "SK_ID_CURR bigint, TARGET bigint")
