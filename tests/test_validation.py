@@ -2,6 +2,8 @@
 
 import math
 import random
+import threading
+import time
 from collections import Counter
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from foldframe.ml.models import QUICK_SETTINGS, fit_or_load
+from foldframe.ml.models import QUICK_SETTINGS, ModelData, fit_or_load
 from foldframe.operators.frame import Frame
 from foldframe.operators.ranking import with_rank
 from foldframe.plans import explanations, validation
@@ -53,6 +55,26 @@ def test_cutoff_bands(spark):
     assert sorted((r.band, r.applicants, r.defaults_avoided) for r in few) == [(4, 1, 0.0), (7, 1, 0.0), (10, 1, 0.0)]
 
 
+def test_few_models_train_at_once(spark, monkeypatch):
+    running, most, lock = [], [], threading.Lock()
+
+    def train(data, kind, settings):
+        with lock:
+            running.append(data.source)
+            most.append(len(running))
+        time.sleep(0.5)
+        with lock:
+            running.remove(data.source)
+
+    monkeypatch.setattr(validation, "fit_or_load", train)
+    monkeypatch.setattr(validation, "undersample", lambda rows: rows)
+    monkeypatch.setattr(validation, "score", lambda model, rows: rows.withColumn("probability", F.lit(0.5)))
+    rows = spark.range(50).select(F.col("id").alias(KEY), F.lit(0).alias(LABEL))
+    scores = validation.out_of_fold_scores(ModelData(rows, rows, rows, [], "few models at once"), "boosted_trees", QUICK_SETTINGS)
+    assert scores.select(KEY).distinct().count() == scores.count() == 50
+    assert len(most) == validation.FOLDS and max(most) <= 2
+
+
 def test_every_labelled_applicant_is_scored_once(spark):
     root = data_dir("sf0.01")
     scores = validation.cross_validated_scores(spark, root)
